@@ -61,24 +61,51 @@ def hash_positions(df: DataFrame, id_col: str, seed: int, keys: list[str] | None
             .drop("_h", "_bucket", "_local", "_offset"))
 
 
-def number_rows(df: DataFrame, order_by: list[str], name: str = "row_number",
-                buckets: int = 64, accuracy: int = 10000) -> DataFrame:
-    """1-based position of each row in the order of ``order_by`` (ascending).
+def _range_buckets(df: DataFrame, first: str, buckets: int, accuracy: int) -> DataFrame:
+    """Add ``_bucket``: the range bucket of ``first`` between approximate quantiles.
 
-    The first sort column is cut into range buckets at approximate
-    quantiles, so every bucket sorts in its own task; ties on the first
-    column always share a bucket, so the numbering is exact. A value that
-    holds a large share of rows makes a large bucket, not a wrong answer.
+    The cut list is model-sized (``buckets`` numbers) and travels as a literal;
+    the bucket is the number of distinct cut points strictly below the value.
     """
-    first = order_by[0]
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.agg(F.percentile_approx(first, probs, accuracy)).first()[0] or []
-    # Bucket = number of distinct cut points strictly below the value; the
-    # cut list is model-sized (``buckets`` numbers) and travels as a literal.
     cut_array = F.array(*[F.lit(c) for c in sorted(set(cuts))]) if cuts else F.array()
-    staged = df.withColumn(
+    return df.withColumn(
         "_bucket", F.when(F.col(first).isNull(), F.lit(-1)).otherwise(
             F.size(F.filter(cut_array, lambda c: c < F.col(first)))))
+
+
+def running_total(df: DataFrame, order_by: list[str], value: Column, name: str,
+                  buckets: int = 64, accuracy: int = 10000) -> DataFrame:
+    """Inclusive running sum of ``value`` in the order of ``order_by`` (ascending).
+
+    The first sort column is cut into range buckets at approximate
+    quantiles, so every bucket sorts in its own task; ties on the first
+    column always share a bucket, so the result is exact. A value that
+    holds a large share of rows makes a large bucket, not a wrong answer.
+    """
+    staged = _range_buckets(df, order_by[0], buckets, accuracy).withColumn("_v", value)
+    w = (Window.partitionBy("_bucket").orderBy(*order_by)
+         .rowsBetween(Window.unboundedPreceding, 0))
+    local = staged.withColumn("_local", F.sum("_v").over(w))
+    totals = staged.groupBy("_bucket").agg(F.sum("_v").alias("_bucket_total"))
+    before = (Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("_bucket", F.coalesce(F.sum("_bucket_total").over(before),
+                                                  F.lit(0)).alias("_offset"))
+    out = local.join(offsets, "_bucket")
+    return (out.withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_bucket", "_local", "_offset", "_v"))
+
+
+def number_rows(df: DataFrame, order_by: list[str], name: str = "row_number",
+                buckets: int = 64, accuracy: int = 10000) -> DataFrame:
+    """1-based position of each row in the order of ``order_by`` (ascending).
+
+    Rows are numbered inside range buckets of the first sort column in
+    parallel, then shifted by the sizes of earlier buckets; see
+    :func:`running_total`.
+    """
+    staged = _range_buckets(df, order_by[0], buckets, accuracy)
     w = Window.partitionBy("_bucket").orderBy(*order_by)
     local = staged.withColumn("_local", F.row_number().over(w))
     out = _with_offsets(local, [], "_bucket")
