@@ -13,3 +13,12 @@ Subpackages:
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python kernels that run on executors (Arrow batches, grouped pandas
+# functions) are shipped by value, so executors need not have this package
+# installed or on their import path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
