@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -20,7 +21,7 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
 
 
 def _normal(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -32,6 +33,8 @@ def _normal(v):
         return tuple(_normal(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 
