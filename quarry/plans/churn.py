@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import is_plain_decimal, plain_decimal
-from quarry.operators.classify import estimator, fourier_feature_map, rbf_gamma, with_vector
+from quarry.operators.classify import (
+    estimator, fourier_feature_map, rbf_gamma, sized_for_training, with_vector)
 from quarry.operators.features import (
     fit_preprocessor, select_by_correlation, target_correlations)
 from quarry.operators.metrics import binary_metrics
@@ -67,7 +68,7 @@ def churn_feature_table(spark: SparkSession, root: str, threshold: float = 0.1)
 def split_frame(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Churn frame with a stratified 80/20 ``split`` column (persisted)."""
     rows = churn_frame(spark, root)
-    return stratified_split(rows, "customer_id", "churn", 0.2, seed).persist()
+    return sized_for_training(stratified_split(rows, "customer_id", "churn", 0.2, seed))
 
 
 def _prepared(split: DataFrame):
