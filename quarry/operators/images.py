@@ -15,14 +15,17 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 SIDE = 28
 
 # Sobel kernel for the horizontal gradient (the vertical one is its transpose).
 SOBEL_X = np.array([[-1, 0, 1], [-2, 0, 2], [-1, 0, 1]], dtype=float)
 
-BASIC_SCHEMA = "edge_strength double, m1 double, m2 double, m3 double, m4 double"
-HU_SCHEMA = ", ".join(f"hu{i} double" for i in range(1, 8))
+BASIC_COLUMNS = ["edge_strength", "m1", "m2", "m3", "m4"]
+HU_COLUMNS = [f"hu{i}" for i in range(1, 8)]
+BASIC_SCHEMA = StructType([StructField(c, DoubleType()) for c in BASIC_COLUMNS])
+HU_SCHEMA = StructType([StructField(c, DoubleType()) for c in HU_COLUMNS])
 
 
 def image_stack(pixels: pd.Series, height: int = SIDE, width: int = SIDE) -> np.ndarray:
@@ -121,7 +124,7 @@ def nearest_centroid_udf(centroids: np.ndarray, labels: list[int]):
     cents = np.asarray(centroids, dtype=float)[order]
     labs = np.asarray(labels)[order]
 
-    @pandas_udf("int")
+    @pandas_udf(IntegerType())
     def nearest(pixels: pd.Series) -> pd.Series:
         if len(pixels) == 0:
             return pd.Series([], dtype="int32")

@@ -86,7 +86,10 @@ def call_incremental_upsert(spark: SparkSession, root: str, store: str | None =
     """
     source = load_table(spark, root, TABLE)
     store = store or state_dir(spark, "call_incremental_upsert")
-    return upsert_by_loaded_at(spark, source, store, loaded_at_cuts(source, batches))
+    table = upsert_by_loaded_at(spark, source, store, loaded_at_cuts(source, batches))
+    # Arrival times are zone-less in the files; the table reports them as
+    # session-zone timestamps (UTC in the default session).
+    return table.withColumn("loaded_at", F.col("loaded_at").cast("timestamp"))
 
 
 # ---------------------------------------------------------------- streaming KPIs
