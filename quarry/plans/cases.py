@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import coordinate_pair, is_blank
-from quarry.operators.ordering import sample_rows
+from quarry.operators.ordering import latest_per_key, sample_rows
 from quarry.operators.stats import missing_patterns, sparse_columns, value_counts
 from quarry.sources.files import union_batches, write_projections
 from quarry.sources.tables import load_table
@@ -36,15 +36,11 @@ def province_key(c) -> F.Column:
 def latest_per_case(df: DataFrame, order: list[str] | None = None) -> DataFrame:
     """One row per ``case_code``: the row with the largest (batch_no, *order).
 
-    ``max_by`` over a struct is a hash aggregate with a partial phase, so
-    there is no sort and no window per case.
+    Remaining ties go to the largest values of the other columns (a null
+    ranks lowest), so the choice never depends on partitioning. The
+    reduction is a map-side-combined aggregate, not a window per case.
     """
-    order = order or []
-    key = F.struct(*[F.col(c) for c in ["batch_no", *order]])
-    others = [c for c in df.columns if c != "case_code"]
-    picked = df.groupBy("case_code").agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), key).alias("_row"))
-    return picked.select("case_code", *[F.col(f"_row.{c}").alias(c) for c in others])
+    return latest_per_key(df, ["case_code"], [F.col(c) for c in ["batch_no", *(order or [])]])
 
 
 def resolve_provinces(cases: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import latest_per_key
+
 COMMIT_SCHEMA = "batch string, low string, high string, kind string, rows long"
 
 
@@ -80,22 +82,6 @@ def committed_rows(spark: SparkSession, store: str, part: str = "batches") -> Da
     return spark.read.parquet(*paths)
 
 
-def latest_per_key(rows: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
-    """One row per ``key``: the row that is largest by ``order``, then by every column.
-
-    ``order`` entries are ascending expressions (wrap a column in a struct
-    or negate it to change direction). The maximum of a struct is taken by
-    a hash aggregate, so the reduction is partial on the map side and a hot
-    key costs one row per map task before the shuffle.
-    """
-    others = [c for c in rows.columns if c not in key]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in others])
-    best = rows.groupBy(*key).agg(F.max(packed).alias("_best"))
-    return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in others]) \
-        .select(*rows.columns)
-
-
 def compact(spark: SparkSession, store: str, key: list[str], order: list[Column]) -> None:
     """Fold every committed batch into one new base folder and commit it."""
     commits = read_commits(spark, store)
