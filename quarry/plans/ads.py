@@ -31,15 +31,16 @@ def ad_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     return correlation_matrix(load_table(spark, root, TABLE), MEASURES)
 
 
-def ad_simple_regressions(spark: SparkSession, root: str) -> DataFrame:
-    """Sales on each channel alone: n, slope, intercept and R^2."""
-    return simple_regressions(load_table(spark, root, TABLE), CHANNELS, "sales")
-
-
 def _used(spark: SparkSession, root: str) -> DataFrame:
+    """Markets with every channel and sales present."""
     return load_table(spark, root, TABLE).na.drop(subset=[*CHANNELS, "sales"])
 
 
+def ad_simple_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Sales on each channel alone over complete markets: n, slope, intercept and R^2."""
+    return simple_regressions(_used(spark, root), CHANNELS, "sales")
+
+
 def ad_multiple_regression(spark: SparkSession, root: str) -> DataFrame:
     """Sales on all three channels: coefficients with RSS, RMSE and R^2."""
     used = _used(spark, root)
