@@ -6,10 +6,17 @@ merge at the gaps between neighbouring sorted values, and one component
 never dies. With a scale limit, gaps above it and the surviving component
 end at the limit. A line has no loops, so dimension 1 is empty. The
 summary is built from array expressions per row, with no shuffle.
+
+Point clouds in the plane (the non-zero pixels of an image) get a full
+dimension-0 and dimension-1 Vietoris-Rips computation per cloud inside
+``mapInPandas``: clouds are independent, so Spark spreads them over
+tasks and never shuffles.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +51,128 @@ def lifetime_summary(lifetimes: Column) -> Column:
 def line_persistence_summary(values: Column, max_scale: float = 3.0) -> Column:
     """Persistence summary of the values of ``values`` taken as points on a line."""
     return lifetime_summary(line_lifetimes(values, max_scale))
+
+
+# ---------------------------------------------------------------- Rips persistence of small clouds
+
+def rips_lifetimes(points: np.ndarray, max_scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """Lifetimes of the dimension-0 and dimension-1 Vietoris-Rips pairs of a point cloud.
+
+    Only simplices up to ``max_scale`` enter; classes alive at ``max_scale``
+    end there. Zero-length pairs are left out.
+
+    Dimension 0 is Kruskal's algorithm over edges sorted by length. For
+    dimension 1 the rows of the boundary matrix are restricted to the edges
+    that close a cycle (those outside the spanning forest): in filtration
+    order each such edge is the youngest edge of its fundamental cycle, so
+    a triangle's column is the set of its non-forest edges, and the
+    standard column reduction over GF(2) (columns as integer bit sets)
+    pairs each cycle with the triangle that fills it.
+    """
+    n = len(points)
+    if n == 0:
+        return np.zeros(0), np.zeros(0)
+    diff = points[:, None, :] - points[None, :, :]
+    dist = np.sqrt((diff ** 2).sum(-1))
+    iu, ju = np.triu_indices(n, 1)
+    keep = dist[iu, ju] <= max_scale
+    iu, ju = iu[keep], ju[keep]
+    lengths = dist[iu, ju]
+    order = np.lexsort((ju, iu, lengths))
+    iu, ju, lengths = iu[order], ju[order], lengths[order]
+
+    parent = list(range(n))
+
+    def find(a: int) -> int:
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    deaths0 = []
+    cycle_bit = np.full(len(iu), -1, dtype=np.int64)
+    cycle_births = []
+    for e, (a, b) in enumerate(zip(iu.tolist(), ju.tolist())):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+            deaths0.append(lengths[e])
+        else:
+            cycle_bit[e] = len(cycle_births)
+            cycle_births.append(lengths[e])
+    alive = n - len(deaths0)
+    life0 = np.concatenate([np.asarray(deaths0, dtype=float), np.full(alive, float(max_scale))])
+
+    if not cycle_births:
+        return life0[life0 > 0], np.zeros(0)
+    edge_id = np.full((n, n), -1, dtype=np.int64)
+    edge_id[iu, ju] = np.arange(len(iu))
+    edge_id[ju, iu] = np.arange(len(iu))
+    adjacent = edge_id >= 0
+    tris = []
+    for a in range(n):
+        later = np.nonzero(adjacent[a, a + 1:])[0] + a + 1
+        for b in later:
+            common = later[later > b]
+            common = common[adjacent[b, common]]
+            for c in common:
+                tris.append((a, b, c))
+    births = np.asarray(cycle_births, dtype=float)
+    pairs = []
+    if tris:
+        t = np.asarray(tris)
+        e1, e2, e3 = edge_id[t[:, 0], t[:, 1]], edge_id[t[:, 0], t[:, 2]], edge_id[t[:, 1], t[:, 2]]
+        value = np.maximum(np.maximum(lengths[e1], lengths[e2]), lengths[e3])
+        bits = np.stack([cycle_bit[e1], cycle_bit[e2], cycle_bit[e3]], axis=1)
+        live = (bits >= 0).any(axis=1)
+        value, bits = value[live], bits[live]
+        by_value = np.argsort(value, kind="stable")
+        pivots: dict[int, int] = {}
+        for idx in by_value.tolist():
+            column = 0
+            for bit in bits[idx].tolist():
+                if bit >= 0:
+                    column ^= 1 << bit
+            while column:
+                low = column.bit_length() - 1
+                other = pivots.get(low)
+                if other is None:
+                    pivots[low] = column
+                    pairs.append((births[low], value[idx]))
+                    break
+                column ^= other
+        killed = np.zeros(len(births), dtype=bool)
+        killed[list(pivots)] = True
+    else:
+        killed = np.zeros(len(births), dtype=bool)
+    life1 = [d - b for b, d in pairs] + list(max_scale - births[~killed])
+    life1 = np.asarray(life1, dtype=float)
+    return life0[life0 > 0], life1[life1 > 1e-12]
+
+
+def image_cloud(pixels, height: int = 28, width: int = 28) -> np.ndarray:
+    """1-based (row, column) coordinates of the non-zero pixels of a row-major image."""
+    grid = np.asarray(pixels, dtype=float).reshape(height, width)
+    r, c = np.nonzero(grid)
+    return np.column_stack([r + 1, c + 1]).astype(float)
+
+
+PERSISTENCE_SCHEMA = ("scan_id long, dim int, pairs long, total_lifetime double, "
+                      "mean_lifetime double")
+
+
+def image_persistence(batches, id_col: str, pixels_col: str, max_scale: float = 5.0,
+                      height: int = 28, width: int = 28):
+    """``mapInPandas`` body: per image, dimension-0 and dimension-1 persistence summaries."""
+    for pdf in batches:
+        out = {"scan_id": [], "dim": [], "pairs": [], "total_lifetime": [], "mean_lifetime": []}
+        for sid, pix in zip(pdf[id_col].tolist(), pdf[pixels_col]):
+            lives = rips_lifetimes(image_cloud(pix, height, width), max_scale)
+            for dim, life in enumerate(lives):
+                total = float(life.sum())
+                out["scan_id"].append(sid)
+                out["dim"].append(dim)
+                out["pairs"].append(int(len(life)))
+                out["total_lifetime"].append(total)
+                out["mean_lifetime"].append(total / len(life) if len(life) else 0.0)
+        yield pd.DataFrame(out)

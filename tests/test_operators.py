@@ -77,3 +77,29 @@ def test_stratified_split_takes_ceil_share_of_each_class(spark):
     assert counts[("c", "test")] == 1
     again = stratified_split(rows.repartition(5), "id", "label", 0.3, seed=42)
     assert sorted(split.collect()) == sorted(again.collect())
+
+
+def test_rips_square_has_one_short_loop():
+    from quarry.operators.topology import rips_lifetimes
+    square = np.array([[0, 0], [0, 1], [1, 0], [1, 1]], dtype=float)
+    life0, life1 = rips_lifetimes(square, 5.0)
+    assert sorted(life0.tolist()) == [1.0, 1.0, 1.0, 5.0]
+    assert life1.tolist() == pytest.approx([np.sqrt(2) - 1])
+
+
+def test_rips_ring_loop_lives_to_the_scale_limit():
+    from quarry.operators.topology import rips_lifetimes
+    angles = np.linspace(0, 2 * np.pi, 12, endpoint=False)
+    ring = np.column_stack([3 * np.cos(angles), 3 * np.sin(angles)])
+    life0, life1 = rips_lifetimes(ring, 5.0)
+    side = 2 * 3 * np.sin(np.pi / 12)
+    assert len(life0) == 12
+    assert life1.tolist() == pytest.approx([5.0 - side])
+
+
+def test_rips_far_apart_points_stay_separate():
+    from quarry.operators.topology import rips_lifetimes
+    life0, life1 = rips_lifetimes(np.array([[0.0, 0.0], [10.0, 0.0]]), 5.0)
+    assert life0.tolist() == [5.0, 5.0] and len(life1) == 0
+    empty0, empty1 = rips_lifetimes(np.zeros((0, 2)), 5.0)
+    assert len(empty0) == 0 and len(empty1) == 0
