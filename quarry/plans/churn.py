@@ -9,6 +9,8 @@ training rows only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -21,8 +23,8 @@ from quarry.operators.classify import (
     estimator, fourier_feature_map, rbf_gamma, sized_for_training, with_vector)
 from quarry.operators.features import (
     fit_preprocessor, select_by_correlation, target_correlations)
-from quarry.operators.metrics import binary_metrics
-from quarry.operators.neighbours import silhouettes
+from quarry.operators.metrics import accuracy_kappa, binary_metrics, confusion_counts
+from quarry.operators.neighbours import nearest_neighbours, silhouettes
 from quarry.operators.ordering import hash_positions, stratified_folds, stratified_split
 from quarry.sources.tables import load_table
 
@@ -209,3 +211,100 @@ def churn_feature_importance(spark: SparkSession, root: str, seed: int = 42) ->
     out = spark.createDataFrame(rows, "feature string, importance double")
     w = Window.orderBy(F.desc("importance"), F.asc("feature"))
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def smote(train: DataFrame, id_col: str, features: str, minority: DataFrame, k: int,
+          synthetic: int, seed: int, minority_rows: int | None = None) -> DataFrame:
+    """About ``synthetic`` new minority rows between minority rows and their neighbours.
+
+    Each minority row gets ``synthetic // m`` new rows, and rows whose seeded
+    hash falls below ``synthetic % m`` one more (m minority rows). A new row
+    lies at a hashed uniform gap on the segment to one of the row's ``k``
+    nearest minority rows (also chosen by hash), found by the blocked exact
+    neighbour search. Returns ``(features)`` rows.
+    """
+    m = minority.count() if minority_rows is None else minority_rows
+    if m < 2 or synthetic <= 0:
+        return train.sparkSession.createDataFrame([], f"{features} array<double>")
+    k = min(k, m - 1)
+    near = nearest_neighbours(minority, minority, id_col, features, k + 1)
+    near = near.filter(F.col("query_id") != F.col("ref_id"))
+    w = Window.partitionBy("query_id").orderBy("rank")
+    near = near.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    base, extra = divmod(synthetic, m)
+    h = F.xxhash64(F.lit(seed), F.col(id_col))
+    copies = F.lit(base) + F.when(F.pmod(h, F.lit(m)) < extra, 1).otherwise(0)
+    draws = (minority.select(id_col, F.col(features).alias("_x"),
+                             F.explode(F.sequence(F.lit(1), copies)).alias("_j"))
+             .filter(copies > 0))
+    pick = (F.pmod(F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("_j")), F.lit(k)) + 1)
+    gap = (F.pmod(F.xxhash64(F.lit(seed + 2), F.col(id_col), F.col("_j")), F.lit(1 << 30))
+           / F.lit(float(1 << 30)))
+    refs = minority.select(F.col(id_col).alias("ref_id"), F.col(features).alias("_y"))
+    joined = (draws.withColumn("rank", pick.cast("int")).withColumn("_gap", gap)
+              .join(near.select(F.col("query_id").alias(id_col), "rank", "ref_id"),
+                    [id_col, "rank"])
+              .join(refs, "ref_id"))
+    return joined.select(F.zip_with("_x", "_y", lambda a, b: a + F.col("_gap") * (b - a))
+                         .alias(features))
+
+
+def churn_cross_validated_smote(spark: SparkSession, root: str, folds: int = 10,
+                                repeats: int = 3, k: int = 5, seed: int = 42,
+                                parallelism: int = 6) -> DataFrame:
+    """Logistic churn model in stratified 10-fold validation repeated 3 times, with SMOTE.
+
+    Features are the churn feature table's (fitted once on all rows). In
+    each fold the minority class of the training rows is oversampled with
+    SMOTE up to the majority count; the held-out fold is scored as it is.
+    Folds are independent, so up to ``parallelism`` of them run as
+    concurrent Spark jobs. One row per repeat and fold with row counts,
+    accuracy and kappa.
+    """
+    frame = churn_frame(spark, root)
+    prep, _, kept = fit_features(frame)
+    data = prep.transform(frame, ["customer_id", "target"]).select(
+        "customer_id", F.col("target").alias("label"),
+        F.array(*[F.col(f).cast("double") for f in kept]).alias("x"))
+    for r in range(repeats):
+        data = stratified_folds(data, "customer_id", "label", folds, seed + r, f"fold{r}")
+    data = sized_for_training(data)
+    # Class sizes per repeat and fold in one aggregate.
+    sizes = {}
+    for r in range(repeats):
+        for row in data.groupBy(f"fold{r}", "label").count().collect():
+            sizes[(r, row[f"fold{r}"], row["label"])] = row["count"]
+    totals = {}
+    for (r, _, label), n in sizes.items():
+        totals[(r, label)] = totals.get((r, label), 0) + n
+    labels = sorted({label for (_, _, label) in sizes})
+    overall = {label: totals[(0, label)] for label in labels}
+    minority_label = min(overall, key=lambda c: (overall[c], c))
+
+    def run_fold(r: int, f: int) -> tuple:
+        held = {label: sizes.get((r, f, label), 0) for label in labels}
+        n_min = totals[(r, minority_label)] - held[minority_label]
+        n_train = sum(totals[(r, label)] - held[label] for label in labels)
+        in_train = F.col(f"fold{r}") != f
+        train = data.filter(in_train).select("customer_id", "label", "x")
+        test = data.filter(~in_train).select("label", "x")
+        minority = train.filter(F.col("label") == minority_label)
+        extra = smote(train, "customer_id", "x", minority, k, n_train - 2 * n_min,
+                      seed * 1000 + r * folds + f, minority_rows=n_min)
+        extra = extra.select(F.lit(float(minority_label)).alias("label"), "x")
+        fitted_on = sized_for_training(
+            train.select("label", "x").unionByName(extra)
+            .withColumn("features", array_to_vector("x")))
+        n_fit = fitted_on.count()
+        model = estimator("logistic", n_fit, seed).fit(fitted_on)
+        scored = model.transform(test.withColumn("features", array_to_vector("x")))
+        accuracy, kappa = accuracy_kappa(confusion_counts(scored, "label", "prediction"))
+        fitted_on.unpersist()
+        return (r + 1, f + 1, n_train, n_fit - n_train, sum(held.values()), accuracy, kappa)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(lambda rf: run_fold(*rf),
+                             [(r, f) for r in range(repeats) for f in range(folds)]))
+    return spark.createDataFrame(
+        sorted(rows), "repeat int, fold int, train_rows long, synthetic_rows long, "
+                      "test_rows long, accuracy double, kappa double")
