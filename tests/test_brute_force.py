@@ -151,3 +151,52 @@ def test_prepare_bookings_by_pandas(spark, medium):
             nights, [2, 5], ["Short Stay", "Medium Stay", "Long Stay"])
         assert have["lead_time_bin"] == right_closed(
             row.lead_time, [7, 30, 90, 180], ["Very Short", "Short", "Medium", "Long", "Very Long"])
+
+
+def test_compare_curve_fits_by_polyfit(spark, medium):
+    ad = pd.read_parquet(f"{medium}/ad_spend.parquet").dropna(
+        subset=["tv", "sales"]).sort_values(["tv", "market_id"])
+    n_train = int(np.ceil(0.8 * len(ad)))
+    parts = {"train": ad.iloc[:n_train], "test": ad.iloc[n_train:]}
+    got = spark_rows(ads.compare_curve_fits(spark, medium)).set_index(["degree", "split"])
+    for degree in (1, 2, 3):
+        coef = np.polyfit(parts["train"]["tv"], parts["train"]["sales"], degree)
+        for split, rows in parts.items():
+            y = rows["sales"].to_numpy()
+            rss = float(((y - np.polyval(coef, rows["tv"].to_numpy())) ** 2).sum())
+            n = len(rows)
+            r2 = 1 - rss / float(((y - y.mean()) ** 2).sum())
+            aic = n * np.log(rss / n) + 2 * (degree + 1)
+            have = got.loc[(degree, split)]
+            assert have["n"] == n
+            assert have["rss"] == pytest.approx(rss, rel=1e-6)
+            assert have["r2"] == pytest.approx(r2, rel=1e-6, abs=1e-9)
+            assert have["aic"] == pytest.approx(aic, rel=1e-6)
+
+
+def test_similar_films_by_overview_by_dense_tfidf(spark, small):
+    import re
+    films = pd.read_parquet(f"{small}/films.parquet").sort_values("film_id")
+    docs = [re.findall(r"[^\W_]{2,}", (t or "").lower()) for t in films["overview"]]
+    vocab = sorted({w for d in docs for w in d})
+    index = {w: i for i, w in enumerate(vocab)}
+    counts = np.zeros((len(docs), len(vocab)))
+    for i, d in enumerate(docs):
+        for w in d:
+            counts[i, index[w]] += 1
+    df = (counts > 0).sum(0)
+    weights = counts * (np.log((1 + len(docs)) / (1 + df)) + 1)
+    norms = np.linalg.norm(weights, axis=1)
+    unit = weights / np.where(norms > 0, norms, 1)[:, None]
+    sims = unit @ unit.T
+    ids = films["film_id"].to_numpy()
+    queries = ids[:5].tolist()
+    got = spark_rows(__import__("quarry.plans.films", fromlist=["x"])
+                     .similar_films_by_overview(spark, small, query_ids=queries))
+    for qi, q in enumerate(queries):
+        s = sims[qi].copy()
+        s[qi] = -np.inf
+        order = [j for j in np.lexsort((ids, -s)) if s[j] > 1e-12][:10]
+        have = got[got["query_id"] == q].sort_values("rank")
+        assert have["film_id"].tolist() == ids[order].tolist()
+        assert np.allclose(have["score"].to_numpy(), s[order], rtol=1e-9)
