@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import coordinate_pair, is_blank
+from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ordering import latest_per_key, sample_rows
 from quarry.operators.stats import missing_patterns, sparse_columns, value_counts
 from quarry.sources.files import union_batches, write_projections
@@ -46,13 +47,14 @@ def latest_per_case(df: DataFrame, order: list[str] | None = None) -> DataFrame:
 def resolve_provinces(cases: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Distinct case provinces with the coordinates of the matching gazetteer row.
 
-    The lookup runs once per distinct province, not once per case; the
-    gazetteer is a fixed reference list of provinces.
+    The lookup runs once per distinct province, not once per case. The
+    gazetteer is a reference list of provinces; it is broadcast after its
+    size is checked.
     """
     places = cases.select(province_key(F.col("prov_res")).alias("_prov")).distinct()
     coords = gazetteer.select(province_key(F.col("prov_res")).alias("_prov"),
                               coordinate_pair("prov_coord").alias("_c"))
-    return (places.join(F.broadcast(coords), "_prov", "left")
+    return (places.join(broadcast_if_small(coords), "_prov", "left")
             .select("_prov", F.col("_c.lat").alias("lat"), F.col("_c.lon").alias("lon")))
 
 
@@ -61,7 +63,7 @@ def missing_provinces(cases: DataFrame, gazetteer: DataFrame) -> DataFrame:
     known = gazetteer.select(province_key(F.col("prov_res")).alias("_prov"))
     return (cases.select(province_key(F.col("prov_res")).alias("_prov"))
             .filter(F.col("_prov").isNotNull() & (F.col("_prov") != ""))
-            .join(F.broadcast(known), "_prov", "left_anti")
+            .join(broadcast_if_small(known), "_prov", "left_anti")
             .groupBy(F.col("_prov").alias("prov_res")).agg(F.count("*").alias("cases")))
 
 
