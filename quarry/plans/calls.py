@@ -69,8 +69,14 @@ def kpi_aggregates() -> list[Column]:
     ]
 
 
+RAW_COLUMNS = ["call_id", "agent", "call_date", "call_time", "topic", "answered", "resolved",
+               "speed_of_answer_s", "avg_talk_duration", "satisfaction_rating"]
+
+
 def _calls(spark: SparkSession, root: str) -> DataFrame:
-    return typed_calls(distinct_calls(load_table(spark, root, TABLE)))
+    # Copies of a call are identical, so dropping the arrival time before the
+    # distinct keeps one row per call and shuffles one column less.
+    return typed_calls(distinct_calls(load_table(spark, root, TABLE).select(*RAW_COLUMNS)))
 
 
 # ---------------------------------------------------------------- reports

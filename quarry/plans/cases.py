@@ -79,7 +79,9 @@ def clean_cases(raw: DataFrame, gazetteer: DataFrame) -> DataFrame:
                     & (F.col("date_rep_conf") <= F.lit("2022-12-31").cast("date")))
             .withColumn("sex", F.initcap(F.trim("sex")))
             .withColumn("prov_res", province_key(F.col("prov_res"))))
-    places = resolve_provinces(kept, gazetteer)
+    # Provinces come from the raw rows (one cheap distinct), so the latest-row
+    # aggregate above is computed once; unused provinces find no case.
+    places = resolve_provinces(raw, gazetteer)
     return (kept.join(places, kept["prov_res"] == places["_prov"], "left")
             .select("case_code", "age", "age_group", "sex", "prov_res", "city_mun_res",
                     "date_rep_conf", "lat", "lon"))
