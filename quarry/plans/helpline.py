@@ -106,7 +106,8 @@ def helpline_gap_interpolation(spark: SparkSession, root: str) -> DataFrame:
     """Fill null monthly counts from the polynomial through nearby months of the series.
 
     A series is one helpline and one part column; knots are up to two
-    known months on each side of the gap.
+    known months on each side of the gap. A month stored more than once
+    counts as known when any of its rows has a value.
     """
     rows = clean_months(load_table(spark, root, TABLE))
     long = rows.select(
@@ -114,8 +115,11 @@ def helpline_gap_interpolation(spark: SparkSession, root: str) -> DataFrame:
         (F.col("year") * 12 + F.col("month_no")).alias("month_index"),
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"),
                                     F.col(c).cast("double").alias("value")) for c in PARTS])))
-    filled = fill_gaps(long.select("helpline_id", "column", "month_index", "value"),
-                       ["helpline_id", "column"], "month_index", "value")
+    # One value per series and month: a month stored more than once takes the
+    # mean of its known values, and only months with no known value are gaps.
+    per_month = long.groupBy("helpline_id", "column", "month_index").agg(
+        F.avg("value").alias("value"))
+    filled = fill_gaps(per_month, ["helpline_id", "column"], "month_index", "value")
     return filled.select(
         "helpline_id", "column",
         F.floor((F.col("month_index") - 1) / 12).cast("int").alias("year"),

@@ -200,3 +200,91 @@ def test_similar_films_by_overview_by_dense_tfidf(spark, small):
         have = got[got["query_id"] == q].sort_values("rank")
         assert have["film_id"].tolist() == ids[order].tolist()
         assert np.allclose(have["score"].to_numpy(), s[order], rtol=1e-9)
+
+
+def test_booking_rule_transactions_by_pandas(spark, medium):
+    raw = pd.read_parquet(f"{medium}/hotel_bookings.parquet")
+    rows = raw[(raw["hotel"] == "City Hotel") & (raw["adults"] > 0)]
+    cuts = {}
+    for c in ("lead_time", "adr"):
+        values = np.sort(rows[c].dropna().to_numpy())
+        cuts[c] = [values[int(np.floor((len(values) - 1) * p))] for p in (1 / 3, 2 / 3)]
+
+    def label(c, v):
+        if pd.isna(v):
+            return None
+        return "low" if v < cuts[c][0] else "mid" if v < cuts[c][1] else "high"
+
+    got = {r["booking_id"]: list(r["items"])
+           for r in bookings.booking_rule_transactions(spark, medium).collect()}
+    assert len(got) == len(rows)
+    for row in rows.head(300).itertuples():
+        want = [f"{c}={getattr(row, c)}" for c in ("market_segment", "meal", "customer_type")
+                if not pd.isna(getattr(row, c))]
+        want += [f"{c}={label(c, getattr(row, c))}" for c in ("lead_time", "adr")
+                 if label(c, getattr(row, c)) is not None]
+        assert got[row.booking_id] == want
+
+
+def test_remark_char_bigram_model_by_counting(spark, small):
+    from quarry.plans import remarks as remark_jobs
+    texts = pd.read_parquet(f"{small}/remarks.parquet").sort_values("remark_id")["text"]
+    corpus = "\n".join(t for t in texts if t is not None)
+    n_train = int(np.floor(0.9 * len(corpus)))
+    train, valid = corpus[:n_train], corpus[n_train:]
+    counts = {}
+    for a, b in zip(train, train[1:]):
+        counts[(a, b)] = counts.get((a, b), 0) + 1
+    out_of = {}
+    for (a, _), n in counts.items():
+        out_of[a] = out_of.get(a, 0) + n
+
+    def loss(text):
+        losses = [-np.log(counts[(a, b)] / out_of[a]) for a, b in zip(text, text[1:])
+                  if (a, b) in counts]
+        return len(text) - 1, (float(np.mean(losses)) if losses else None)
+
+    got = {r["split"]: (r["pairs"], r["loss"])
+           for r in remark_jobs.remark_char_bigram_model(spark, small).collect()}
+    for split, text in (("train", train), ("validation", valid)):
+        key = split if split in got else ("val" if "val" in got else split)
+        pairs, value = loss(text)
+        assert got[key][0] == pairs
+        assert got[key][1] == pytest.approx(value, rel=1e-9)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_helpline_gap_interpolation_by_lagrange(spark, data_dir, scale):
+    from quarry.plans import helpline as helpline_jobs
+    root = f"{data_dir}/{scale}"
+    names = ["january", "february", "march", "april", "may", "june", "july", "august",
+             "september", "october", "november", "december"]
+    month_no = {n: i + 1 for i, n in enumerate(names)} | {"sept": 9}
+    raw = pd.read_parquet(f"{root}/monthly_calls.parquet").drop_duplicates()
+    raw = raw.assign(m=raw["month"].str.strip().str.lower().map(month_no)).dropna(subset=["m"])
+    raw["idx"] = raw["year"] * 12 + raw["m"].astype(int)
+    parts = ["doctor_consultancy", "health_information", "ambulance_information", "complaints",
+             "service_information"]
+    want = {}
+    for (hid, col), grp in raw.melt(["helpline_id", "idx", "year", "m"], parts,
+                                    var_name="column").groupby(["helpline_id", "column"]):
+        months = grp.groupby("idx", as_index=False).agg(
+            value=("value", "mean"), year=("year", "first"), m=("m", "first"))
+        known = months.dropna(subset=["value"]).sort_values("idx")
+        for row in months[months["value"].isna()].itertuples():
+            before = known[known["idx"] < row.idx].tail(2)
+            after = known[known["idx"] > row.idx].head(2)
+            knots = pd.concat([before, after])
+            if len(knots) < 2:
+                continue
+            xs, ys = knots["idx"].to_numpy(float), knots["value"].to_numpy(float)
+            value = sum(ys[i] * np.prod([(row.idx - xs[j]) / (xs[i] - xs[j])
+                                         for j in range(len(xs)) if j != i])
+                        for i in range(len(xs)))
+            want[(hid, col, int(row.year), int(row.m))] = (value, len(xs))
+    got = {(r["helpline_id"], r["column"], r["year"], r["month"]): (r["value"], r["knots"])
+           for r in helpline_jobs.helpline_gap_interpolation(spark, root).collect()}
+    assert set(got) == set(want)
+    for key, (value, knots) in want.items():
+        assert got[key][1] == knots
+        assert got[key][0] == pytest.approx(value, rel=1e-6, abs=1e-6)
