@@ -19,6 +19,18 @@ from pyspark.sql import functions as F
 
 HASH_RANGE = 1 << 32
 
+# Buckets hold about this many rows (at least MIN_BUCKETS buckets), so each
+# bucket's sort stays task-sized as the input grows.
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 64
+
+
+def bucket_count(df: DataFrame, buckets: int | None = None) -> int:
+    """``buckets`` if given, else enough buckets for about ``ROWS_PER_BUCKET`` rows each."""
+    if buckets is not None:
+        return buckets
+    return max(MIN_BUCKETS, -(-df.count() // ROWS_PER_BUCKET))
+
 
 def seeded_hash(seed: int, *cols: Column | str) -> Column:
     """Uniform non-negative 32-bit number from md5 of ``seed:col1:col2...``."""
@@ -42,7 +54,7 @@ def _with_offsets(numbered: DataFrame, keys: list[str], bucket: str) -> DataFram
 
 
 def hash_positions(df: DataFrame, id_col: str, seed: int, keys: list[str] | None = None,
-                   buckets: int = 64, name: str = "position") -> DataFrame:
+                   buckets: int | None = None, name: str = "position") -> DataFrame:
     """1-based position of each row in a seeded random order within ``keys``.
 
     Rows are bucketed by hash range, numbered inside each (keys, bucket) by
@@ -50,8 +62,9 @@ def hash_positions(df: DataFrame, id_col: str, seed: int, keys: list[str] | None
     permutation 1..n per key group, the same on every run.
     """
     keys = keys or []
+    buckets = bucket_count(df, buckets)
     h = seeded_hash(seed, id_col)
-    width = HASH_RANGE // buckets
+    width = -(-HASH_RANGE // buckets)
     staged = (df.withColumn("_h", h)
               .withColumn("_bucket", (F.col("_h") / F.lit(width)).cast("int")))
     w = Window.partitionBy(*keys, "_bucket").orderBy("_h", id_col)
@@ -76,7 +89,7 @@ def _range_buckets(df: DataFrame, first: str, buckets: int, accuracy: int) -> Da
 
 
 def running_total(df: DataFrame, order_by: list[str], value: Column, name: str,
-                  buckets: int = 64, accuracy: int = 10000) -> DataFrame:
+                  buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
     """Inclusive running sum of ``value`` in the order of ``order_by`` (ascending).
 
     The first sort column is cut into range buckets at approximate
@@ -84,7 +97,8 @@ def running_total(df: DataFrame, order_by: list[str], value: Column, name: str,
     column always share a bucket, so the result is exact. A value that
     holds a large share of rows makes a large bucket, not a wrong answer.
     """
-    staged = _range_buckets(df, order_by[0], buckets, accuracy).withColumn("_v", value)
+    staged = _range_buckets(df, order_by[0], bucket_count(df, buckets), accuracy) \
+        .withColumn("_v", value)
     w = (Window.partitionBy("_bucket").orderBy(*order_by)
          .rowsBetween(Window.unboundedPreceding, 0))
     local = staged.withColumn("_local", F.sum("_v").over(w))
@@ -98,14 +112,14 @@ def running_total(df: DataFrame, order_by: list[str], value: Column, name: str,
 
 
 def number_rows(df: DataFrame, order_by: list[str], name: str = "row_number",
-                buckets: int = 64, accuracy: int = 10000) -> DataFrame:
+                buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
     """1-based position of each row in the order of ``order_by`` (ascending).
 
     Rows are numbered inside range buckets of the first sort column in
     parallel, then shifted by the sizes of earlier buckets; see
     :func:`running_total`.
     """
-    staged = _range_buckets(df, order_by[0], buckets, accuracy)
+    staged = _range_buckets(df, order_by[0], bucket_count(df, buckets), accuracy)
     w = Window.partitionBy("_bucket").orderBy(*order_by)
     local = staged.withColumn("_local", F.row_number().over(w))
     out = _with_offsets(local, [], "_bucket")
