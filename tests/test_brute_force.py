@@ -288,3 +288,22 @@ def test_helpline_gap_interpolation_by_lagrange(spark, data_dir, scale):
     for key, (value, knots) in want.items():
         assert got[key][1] == knots
         assert got[key][0] == pytest.approx(value, rel=1e-6, abs=1e-6)
+
+
+def test_subscriber_pca_scores_by_numpy(spark, medium):
+    subs = pd.read_parquet(f"{medium}/subscribers.parquet")
+    charges = pd.to_numeric(subs["total_charges"].str.strip(), errors="coerce")
+    subs = subs.assign(total_charges=charges).dropna(subset=subscribers.MEASURES)
+    x = subs[subscribers.MEASURES].astype(float).to_numpy()
+    z = (x - x.mean(0)) / x.std(0, ddof=1)
+    values, vectors = np.linalg.eigh(np.cov(z, rowvar=False))
+    vectors = vectors[:, np.argsort(values)[::-1]]
+    for j in range(vectors.shape[1]):
+        if vectors[np.argmax(np.abs(vectors[:, j])), j] < 0:
+            vectors[:, j] = -vectors[:, j]
+    want = pd.DataFrame(z @ vectors[:, :3], columns=["pc1", "pc2", "pc3"],
+                        index=subs["customer_id"].to_numpy())
+    got = spark_rows(subscribers.subscriber_pca_scores(spark, medium)).set_index("customer_id")
+    assert len(got) == len(want)
+    assert np.allclose(got.loc[want.index, ["pc1", "pc2", "pc3"]].to_numpy(), want.to_numpy(),
+                       rtol=1e-7, atol=1e-9)
