@@ -307,3 +307,16 @@ def test_subscriber_pca_scores_by_numpy(spark, medium):
     assert len(got) == len(want)
     assert np.allclose(got.loc[want.index, ["pc1", "pc2", "pc3"]].to_numpy(), want.to_numpy(),
                        rtol=1e-7, atol=1e-9)
+
+
+def test_topological_classification_split_sizes(spark, medium):
+    subs = pd.read_parquet(f"{medium}/subscribers.parquet")
+    sizes = subs["churn"].value_counts()
+    test_rows = int(sum(np.ceil(0.3 * n) for n in sizes))
+    got = spark_rows(subscribers.topological_classification(spark, medium))
+    per_split = got.groupby("split")["n"].sum()
+    assert per_split["test"] == test_rows
+    assert per_split["train"] == len(subs) - test_rows
+    actual = got.groupby("actual")["n"].sum()
+    assert actual.to_dict() == sizes.to_dict()
+    assert set(got["predicted"]) <= set(sizes.index)
