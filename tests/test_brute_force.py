@@ -320,3 +320,17 @@ def test_topological_classification_split_sizes(spark, medium):
     actual = got.groupby("actual")["n"].sum()
     assert actual.to_dict() == sizes.to_dict()
     assert set(got["predicted"]) <= set(sizes.index)
+
+
+def test_digit_topology_dimension_zero_counts_points(spark, small):
+    scans = _pixels(small).set_index("scan_id")
+    got = spark_rows(digits.digit_topological_features(spark, small))
+    assert len(got) == 2 * len(scans)
+    zero = got[got["dim"] == 0].set_index("scan_id")
+    for sid, row in zero.iterrows():
+        points = int((np.asarray(scans.loc[sid, "pixels"]) > 0).sum())
+        assert row["pairs"] == points
+        # Lifetimes are at most the scale limit, and each point merges at least 1 apart.
+        assert points * 1.0 <= row["total_lifetime"] + 1e-9 <= points * 5.0 + 1e-9
+    one = got[got["dim"] == 1]
+    assert (one["mean_lifetime"] <= 5.0).all() and (one["pairs"] >= 0).all()
