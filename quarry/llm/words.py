@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+_powers = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -81,12 +81,12 @@ class Words:
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Sums from which :func:`range_hashes` takes the hash of any byte range."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
     return sums
 
 
 def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
+    return mixed((sums[ends] - sums[starts]) * powers(INVERSE, len(sums))[starts])
 
 
 def find_words(data: np.ndarray, starts: np.ndarray, kind: np.ndarray) -> Words:
@@ -120,6 +120,6 @@ def runs_of(hashes: np.ndarray, n: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     out = np.full(count, n, np.uint64)
     for i in range(n):
-        out = (out ^ hashes[i:i + count]) * np.uint64(_BASE)
+        out = (out ^ hashes[i:i + count]) * np.uint64(BASE)
         out ^= out >> np.uint64(29)
     return out
