@@ -31,6 +31,9 @@ MIN_PERCENT = 75
 BAND_ROWS = 3
 BANDS = 30
 
+# Bits of the filter that finds the texts whose sets are compared.
+FILTER_BITS = 1 << 26
+
 # Sets compared in one tile: at most two blocks of this many.
 BLOCK = 400
 
@@ -77,8 +80,22 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Re
              pa.array(bands, pa.list_(pa.int64()))], ["id", "n_shingles", "key", "bands"])
 
 
-def _class_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def _marked_places(places: DataFrame) -> np.ndarray:
+    """A bit for each number below FILTER_BITS in column ``place``; FILTER_BITS / 8 bytes, whatever the input."""
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    number = F.col("place") + 1  # Spark's bitmaps count from 1
+    parts = places.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    for part in parts.toLocalIterator():
+        start = (part["part"] - 1) * len(part["bits"])
+        bits[start:start + len(part["bits"])] = np.frombuffer(part["bits"], np.uint8)
+    return bits
+
+
+def _class_sets(batches: Iterator[pa.RecordBatch], words: int, marked: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        place = batch.column(1).to_numpy()
+        batch = batch.filter(pa.array(marked[place >> 3] >> (place & 7) & 1 == 1))
         sets = list(shingle_sets(batch.column(0), words))
         yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in sets], pa.binary()),
                                           pa.array([s.tobytes() for s in sets], pa.binary())], ["key", "members"])
@@ -127,12 +144,13 @@ def _tile_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
 
 def _tiles(classes: DataFrame, percent: int) -> DataFrame:
     """(tile, key): every two classes that share a band and could be similar by size meet in a tile."""
-    rows = classes.select("key", "n_shingles", F.explode("bands").alias("band"))
-    groups = (rows.groupBy("band").agg(F.count("*").alias("members"), F.sum(F.xxhash64("key").cast("decimal(20,0)")).alias("sum"),
-                                       F.min("key").alias("least"))
+    # Both uses below read one shuffle of these rows, which needs the same columns in both.
+    rows = classes.select("key", "n_shingles", F.explode("bands").alias("band")).repartition("band")
+    groups = (rows.groupBy("band").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("key")).alias("mix"),
+                                       F.bit_xor(F.xxhash64("key", F.lit(1))).alias("mix2"), F.sum("n_shingles").alias("size"))
               .where("members > 1"))
     # Bands that hold the same classes would compare the same pairs: one of them is enough.
-    groups = groups.groupBy("members", "sum", "least").agg(F.min("band").alias("band")).select("band", "members")
+    groups = groups.groupBy("members", "mix", "mix2", "size").agg(F.min("band").alias("band")).select("band", "members")
     rows = rows.join(groups, "band")
     small = rows.where(F.col("members") <= 2 * BLOCK).select(F.xxhash64("band").alias("tile"), "key")
     # A large group is cut by size, in steps of the threshold, so only equal or adjacent steps can hold links; a step
@@ -173,9 +191,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .agg(F.min("id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
     tiles = _tiles(classes, percent).distinct().checkpoint()
     # One document of each class that has company brings the class's set.
-    wanted = classes.join(tiles, "key", "left_semi").select("least_id").distinct()
-    sets = (texts.join(wanted, F.col("id").eqNullSafe(F.col("least_id")), "left_semi").select("text")
-            .mapInArrow(lambda b: _class_sets(b, words), "key binary, members binary")
+    # A hashed filter of fixed size picks them, so no text is shuffled; a few others pass and meet no tile.
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("place")
+    wanted = classes.join(tiles, "key", "left_semi").select(F.col("least_id").alias("id")).select(place)
+    marked = spark.sparkContext.broadcast(_marked_places(wanted))
+    sets = (texts.select("text", place).mapInArrow(lambda b: _class_sets(b, words, marked.value), "key binary, members binary")
             .where("key is not null").dropDuplicates(["key"]))
     links = (tiles.join(sets, "key").repartition("tile").sortWithinPartitions("tile")
              .mapInArrow(lambda b: _tile_links(b, percent), "a binary, b binary"))
