@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tokens import tokenizer_json, word_encoder
+from quarry.llm.tokens import TEXTS_AT_ONCE, tokenizer_json, word_encoder
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import load_table
 
@@ -91,10 +91,10 @@ def packing_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
     encoder, end = word_encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
-    for batch in batches:
+    for batch in (whole.slice(i, TEXTS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, TEXTS_AT_ONCE)):
         rows: list[tuple] = []
-        for i, text in enumerate(batch.column("text")):
-            ids = encoder.encode(text.as_py()) + end
+        for i, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
+            ids += end
             for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                 own = ids[start:start + 4 * capacity]
                 rows.append((i, piece, start // 4, len(own) // 4, zlib.crc32(own), own if keep_ids else None))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.streams import key_runs
-from quarry.llm.tokens import tokenizer_json, word_encoder
+from quarry.llm.tokens import TEXTS_AT_ONCE, tokenizer_json, word_encoder
 from quarry.llm.words import mixed
 from quarry.session import state_dir
 from quarry.sources.tables import load_table
@@ -65,8 +65,9 @@ def _sequences(batches: Iterator[pa.RecordBatch], tokenizer: str, tokens: int) -
              pa.array(cut, pa.binary())], ["task", "number", "ids"])
 
     for batch in batches:
-        for i in range(0, batch.num_rows, 500):
-            data = rest + b"".join(encoder.encode(t) + end for t in batch.column(0).slice(i, 500).to_pylist())
+        for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            texts = batch.column(0).slice(i, TEXTS_AT_ONCE).to_pylist()
+            data = rest + b"".join(ids + end for ids in encoder.encode(texts))
             whole = len(data) // size * size
             rest = data[whole:]
             if whole:

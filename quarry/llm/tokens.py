@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -10,7 +11,11 @@ import numpy as np
 from tokenizers import Tokenizer
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+TEXTS_AT_ONCE = 250
+WORD_END = "</w>"
+WORDS_AT_ONCE = 200
+END_MARK = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \n]|\Z)")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -29,16 +34,45 @@ class WordEncoder(dict):
         self.model = Tokenizer.from_str(tokenizer)
         self.model.encode_special_tokens = True
         self.dtype = dtype
+        vocabulary = self.model.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
+    def learn(self, words: set[str]) -> None:
+        """Encode the words that are not known yet.
+
+        Words of letters only are encoded many at a time, as one text; the
+        tokens that end a word show where each begins. Should the tokenizer cut
+        such a word in two, the counts differ and its group is encoded singly.
+        """
+        new = [w for w in words if w not in self]
+        if len(self) + len(new) > CACHED_WORDS:
             self.clear()
-        ids = self[word] = np.array(self.model.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
-        return ids
+            new = list(words)
+        plain = [w for w in new if w.isalpha()]
+        single = [w for w in new if not w.isalpha()]
+        groups = [plain[i:i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)]
+        for group, found in zip(groups, self.model.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False),
+                                strict=True):
+            ids = np.array(found.ids, self.dtype)
+            ends = ((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()
+            if len(ends) != len(group):
+                single += group
+                continue
+            data = ids.tobytes()
+            self.update(zip(group, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        for word, found in zip(single, self.model.encode_batch_fast(single, add_special_tokens=False), strict=True):
+            self[word] = np.array(found.ids, self.dtype).tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each whole text; a null text has none.
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the whole text; a null text has none."""
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        Commas and full stops after a letter are words of their own, as they are
+        to the tokenizer, so that a word is encoded once however it ends.
+        """
+        split = [END_MARK.sub(r" \1", t or "").replace("\n", " ").split(" ") for t in texts]
+        self.learn(set().union(*split))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
 @lru_cache(2)
