@@ -37,8 +37,8 @@ def _used(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_simple_regressions(spark: SparkSession, root: str) -> DataFrame:
-    """Sales on each channel alone over complete markets: n, slope, intercept and R^2."""
-    return simple_regressions(_used(spark, root), CHANNELS, "sales")
+    """Sales on each channel alone, over markets with both present: n, slope, intercept and R^2."""
+    return simple_regressions(load_table(spark, root, TABLE), CHANNELS, "sales")
 
 
 def ad_multiple_regression(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,3 @@
-WITH used AS (SELECT * FROM ad_spend WHERE tv IS NOT NULL AND radio IS NOT NULL AND newspaper IS NOT NULL AND sales IS NOT NULL)
-SELECT 'tv' AS predictor, CAST(regr_count(sales, tv) AS BIGINT) AS n, regr_slope(sales, tv) AS slope, regr_intercept(sales, tv) AS intercept, regr_r2(sales, tv) AS r2 FROM used
-UNION ALL SELECT 'radio' AS predictor, CAST(regr_count(sales, radio) AS BIGINT) AS n, regr_slope(sales, radio) AS slope, regr_intercept(sales, radio) AS intercept, regr_r2(sales, radio) AS r2 FROM used
-UNION ALL SELECT 'newspaper' AS predictor, CAST(regr_count(sales, newspaper) AS BIGINT) AS n, regr_slope(sales, newspaper) AS slope, regr_intercept(sales, newspaper) AS intercept, regr_r2(sales, newspaper) AS r2 FROM used
+SELECT 'tv' AS predictor, CAST(regr_count(sales, tv) AS BIGINT) AS n, regr_slope(sales, tv) AS slope, regr_intercept(sales, tv) AS intercept, regr_r2(sales, tv) AS r2 FROM ad_spend
+UNION ALL SELECT 'radio' AS predictor, CAST(regr_count(sales, radio) AS BIGINT) AS n, regr_slope(sales, radio) AS slope, regr_intercept(sales, radio) AS intercept, regr_r2(sales, radio) AS r2 FROM ad_spend
+UNION ALL SELECT 'newspaper' AS predictor, CAST(regr_count(sales, newspaper) AS BIGINT) AS n, regr_slope(sales, newspaper) AS slope, regr_intercept(sales, newspaper) AS intercept, regr_r2(sales, newspaper) AS r2 FROM ad_spend
