@@ -7,15 +7,18 @@ left off and a rerun changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.plans.calls import TABLE, kpi_aggregates, typed_calls
+from quarry.operators.ordering import latest_per_key
+from quarry.plans.calls import RAW_COLUMNS, TABLE, kpi_aggregates, typed_calls
 from quarry.session import state_dir
-from quarry.sources.tables import load_table
+from quarry.sources.tables import load_table, table_path
 from quarry.streaming.store import (
-    batch_path, committed_rows, latest_per_key, read_commits, write_batch, write_commit)
+    batch_path, committed_rows, read_commits, write_batch)
 
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -47,12 +50,18 @@ def upsert_by_loaded_at(spark: SparkSession, source: DataFrame, store: str, cuts
                         key: str = "call_id", ts_col: str = "loaded_at") -> DataFrame:
     """Merge ``source`` into the keyed table at ``store`` in batches ending at ``cuts``.
 
-    The store records the highest ``loaded_at`` merged; rows at or below it
-    are never read again, so reruns and overlapping batch plans are no-ops
-    and a restart continues after the last committed batch. Each batch
-    keeps the latest row per key; the table keeps the latest over batches.
+    The store records the highest ``loaded_at`` merged, and a restart
+    continues after it. Rows at or below it that the table lacks, such as a
+    delivery that comes late, are merged first; a rerun finds none. Each
+    batch keeps the latest row per key; the table keeps the latest over batches.
     """
     done = max((c["high"] for c in read_commits(spark, store)), default=None)
+    if done is not None:
+        merged = committed_rows(spark, store).select(key, ts_col)
+        before = source.filter(F.col(ts_col) <= F.lit(done).cast("timestamp_ntz"))
+        late = latest_per_key(before, [key], [F.col(ts_col)]).join(merged, [key, ts_col], "left_anti").select(*source.columns)
+        if not late.isEmpty():
+            write_batch(spark, store, f"late-{uuid.uuid4().hex}", late, None, done)
     low = done
     for high in sorted(cuts):
         if done is not None and high <= done:
@@ -97,47 +106,42 @@ def call_incremental_upsert(spark: SparkSession, root: str, store: str | None =
 STREAM_KEY = ["agent", "call_date"]
 
 
-def call_kpi_updates(raw_stream: DataFrame, dedupe_delay: str = "7 days") -> DataFrame:
-    """Streaming per-agent daily KPIs from a stream of raw call rows.
+def merge_calls(spark: SparkSession, store: str, name: str, batch: DataFrame) -> None:
+    """Add the calls of ``batch`` that the store lacks and renew the KPIs of their agents' days.
 
-    Repeated deliveries of a call are exact copies with the same
-    ``loaded_at``, so duplicates are dropped on ``(call_id, loaded_at)``
-    under a watermark on ``loaded_at``: the dedupe state is bounded by the
-    watermark delay, while the KPI groups have no event-time window, so a
-    call loaded long after its ``call_date`` still updates its day.
+    New calls go to ``<store>/calls/<name>`` and the changed groups to
+    ``<store>/batches/<name>``; both count once the batch is committed, and a
+    batch that was committed before is passed over.
     """
-    events = raw_stream.withColumn("_event", F.col("loaded_at").cast("timestamp"))
-    unique = events.withWatermark("_event", dedupe_delay).dropDuplicates(["call_id", "_event"])
-    return (typed_calls(unique).groupBy(*STREAM_KEY)
-            .agg(F.count("*").alias("calls"), *kpi_aggregates()))
-
-
-def run_call_kpi_stream(spark: SparkSession, source_dir: str, store: str,
-                        glob: str | None = None, files_per_trigger: int = 1,
-                        dedupe_delay: str = "7 days") -> DataFrame:
-    """Run the KPI stream over the files in ``source_dir`` until caught up.
+    if name in {c["batch"] for c in read_commits(spark, store)}:
+        return
+    known = committed_rows(spark, store, "calls")
+    new = batch.select(*RAW_COLUMNS).dropDuplicates(["call_id"])
+    if known is not None:
+        new = new.join(known.select(F.col("call_id").alias("known_id")), F.col("call_id").eqNullSafe(F.col("known_id")), "left_anti")
+    path = batch_path(store, name, "calls")
+    new.write.mode("overwrite").parquet(path)
+    new = spark.read.parquet(path)
+    calls = new if known is None else known.unionByName(new)
+    touched = new.select(F.col("agent").alias("own_agent"), F.col("call_date").alias("own_date")).distinct()
+    calls = calls.join(touched, F.col("agent").eqNullSafe(F.col("own_agent"))
+                       & F.col("call_date").eqNullSafe(F.col("own_date")), "left_semi")
+    kpis = typed_calls(calls).groupBy(*STREAM_KEY).agg(F.count("*").alias("calls"), *kpi_aggregates())
+    write_batch(spark, store, name, kpis.withColumn("_batch", F.lit(name)), None, name)
+
+
+def run_call_kpi_stream(spark: SparkSession, source: str, store: str, files_per_trigger: int = 64) -> DataFrame:
+    """Run the KPI stream over the Parquet file or folder ``source`` until caught up.
 
     Uses an available-now trigger: every file present is processed in
     micro-batches of ``files_per_trigger`` files, then the query stops. The
-    streaming checkpoint and the batch outputs live under ``store``, so
-    running again later processes only new files. Each micro-batch writes
-    the groups it changed to its own folder (rewritten if the batch is
-    replayed) and then commits it; the current table is the newest row per
-    group over committed batches.
+    streaming checkpoint, the calls seen and the KPIs live under ``store``, so
+    running again later processes only new files. No call is too late: files
+    may come in any order, and a call that comes twice counts once.
     """
-    schema = spark.read.parquet(*([f"{source_dir}/{glob}"] if glob else [source_dir])).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    updates = call_kpi_updates(reader.parquet(source_dir), dedupe_delay)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:012d}"
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(batch_path(store, name))
-        write_commit(spark, store, name, None, name)
-
-    query = (updates.writeStream.outputMode("update").foreachBatch(publish)
+    stream = (spark.readStream.schema(spark.read.parquet(source).schema)
+              .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+    query = (stream.writeStream.foreachBatch(lambda batch, number: merge_calls(spark, store, f"{number:012d}", batch))
              .option("checkpointLocation", f"{store}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -157,7 +161,7 @@ def read_call_kpis(spark: SparkSession, store: str) -> DataFrame:
 def call_kpi_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per-agent daily call KPIs, maintained by a stream over the call records."""
     store = store or state_dir(spark, "call_kpi_stream")
-    return run_call_kpi_stream(spark, root, store, glob=f"{TABLE}.parquet")
+    return run_call_kpi_stream(spark, table_path(root, TABLE), store)
 
 
 # ---------------------------------------------------------------- reference SQL

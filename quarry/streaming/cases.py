@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import latest_per_key
 from quarry.plans.cases import TABLE
 from quarry.session import state_dir
 from quarry.sources.tables import load_table
 from quarry.streaming.store import (
-    batch_path, committed_rows, latest_per_key, read_commits, write_batch, write_commit)
+    batch_path, committed_rows, read_commits, write_batch, write_commit)
 
 
 def _file_name(batch_no: int) -> str:

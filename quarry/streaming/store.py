@@ -7,8 +7,7 @@ complete. Readers see committed batches only, so a batch that failed half
 way is invisible and is simply written again (with ``overwrite``) by the
 next run. Reading the table reduces all committed rows to one row per key
 with a hash aggregate, which pre-aggregates on the map side and needs no
-sort. :func:`compact` folds the batches into one base folder when there
-are many.
+sort.
 
 Every folder lives on the shared file system that the caller names, and all
 reads and writes go through Spark, so the store works on any file system
@@ -18,10 +17,7 @@ Spark can reach.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from quarry.operators.ordering import latest_per_key
+from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_SCHEMA = "batch string, low string, high string, kind string, rows long"
 
@@ -65,30 +61,6 @@ def write_batch(spark: SparkSession, store: str, batch: str | int, rows: DataFra
 
 
 def committed_rows(spark: SparkSession, store: str, part: str = "batches") -> DataFrame | None:
-    """Union of the base folder (if any) and every committed batch after it."""
-    commits = read_commits(spark, store)
-    if not commits:
-        return None
-    bases = [c for c in commits if c["kind"] == "base"]
-    paths = []
-    after = None
-    if bases:
-        base = bases[-1]
-        paths.append(f"{store}/base/{_batch_name(base['batch'])}")
-        after = base["high"]
-    for c in commits:
-        if c["kind"] == "batch" and (after is None or (c["high"] or "") > after):
-            paths.append(batch_path(store, c["batch"], part))
-    return spark.read.parquet(*paths)
-
-
-def compact(spark: SparkSession, store: str, key: list[str], order: list[Column]) -> None:
-    """Fold every committed batch into one new base folder and commit it."""
-    commits = read_commits(spark, store)
-    rows = committed_rows(spark, store)
-    if rows is None:
-        return
-    high = max((c["high"] or "" for c in commits), default="")
-    name = f"base-{_batch_name(high)}"
-    latest_per_key(rows, key, order).write.mode("overwrite").parquet(f"{store}/base/{name}")
-    write_commit(spark, store, name, None, high, "base")
+    """Union of every committed batch (none: None)."""
+    paths = [batch_path(store, c["batch"], part) for c in read_commits(spark, store)]
+    return spark.read.parquet(*paths) if paths else None

@@ -76,3 +76,27 @@ def test_kpi_stream_restart_gives_one_pass_result(spark, small, scratch_dir):
         result = call_streams.run_call_kpi_stream(spark, landing, store)
     expected = duckdb_result(small, call_streams.CALL_KPI_STREAM_SQL)
     assert_same_rows(spark_rows(result), expected)
+
+
+def test_kpi_stream_keeps_calls_of_files_in_any_order(spark, small, scratch_dir):
+    """A table stored as a folder, whose files are not ordered by arrival time."""
+    path = f"{scratch_dir}/agent_calls.parquet"
+    calls = load_table(spark, small, "agent_calls")
+    calls.unionByName(calls.limit(50)).repartition(4).write.parquet(path)
+    result = call_streams.run_call_kpi_stream(spark, path, _fresh(spark, "unordered"), files_per_trigger=1)
+    assert_same_rows(spark_rows(result), duckdb_result(small, call_streams.CALL_KPI_STREAM_SQL))
+
+
+def test_upsert_merges_an_old_batch_that_comes_last(spark, small):
+    source = load_table(spark, small, "agent_calls")
+    store = _fresh(spark, "late")
+    cut = F.lit(call_streams.loaded_at_cuts(source, 10)[0]).cast("timestamp_ntz")
+    newer = source.filter(F.col("loaded_at") > cut)
+    call_streams.upsert_by_loaded_at(spark, newer, store, call_streams.loaded_at_cuts(newer, 2))
+    cuts = call_streams.loaded_at_cuts(source, 2)
+    call_streams.upsert_by_loaded_at(spark, source, store, cuts)
+    merged = len(read_commits(spark, store))
+    actual = spark_rows(call_streams.upsert_by_loaded_at(spark, source, store, cuts))
+    assert len(read_commits(spark, store)) == merged
+    actual["loaded_at"] = actual["loaded_at"].astype("datetime64[us]")
+    assert_same_rows(actual, duckdb_result(small, call_streams.CALL_INCREMENTAL_UPSERT_SQL))
