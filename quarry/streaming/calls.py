@@ -139,8 +139,10 @@ def run_call_kpi_stream(spark: SparkSession, source: str, store: str, files_per_
     running again later processes only new files. No call is too late: files
     may come in any order, and a call that comes twice counts once.
     """
+    # A plain path must be a folder for a stream; a pattern that matches only this path may be a file as well.
+    pattern = f"{source[:-1]}[{source[-1]}]"
     stream = (spark.readStream.schema(spark.read.parquet(source).schema)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+              .option("maxFilesPerTrigger", files_per_trigger).parquet(pattern))
     query = (stream.writeStream.foreachBatch(lambda batch, number: merge_calls(spark, store, f"{number:012d}", batch))
              .option("checkpointLocation", f"{store}/checkpoint")
              .trigger(availableNow=True).start())
