@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,15 +109,35 @@ def repeated_windows(texts: pa.Array, anchor: np.ndarray, windows: np.ndarray, l
 
 
 def _segment_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """All segments; ``copy`` marks those that stand earlier in the same batch.
+
+    Such copies need no search. They get keys of their own, so a segment that
+    very many documents share does not meet itself in one task.
+    """
     for batch in batches:
         data, firsts = text_bytes(batch.column("text"))
-        for found in segments(data, firsts, length):
-            row = pa.array(found["row"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(row), batch.column("doc").take(row), pa.array(found["start"], pa.int32()),
-                 pa.array(found["windows"], pa.int32()), pa.array(found["anchor"], pa.int32()),
-                 pa.array(found["key"]), pa.array(found["content"])],
-                ["id", "doc", "start", "windows", "anchor", "key", "content"])
+        found = list(segments(data, firsts, length))
+        if not found:
+            continue
+        row, start, windows, anchor, key, content = (
+            np.concatenate([f[n] for f in found]) for n in ("row", "start", "windows", "anchor", "key", "content"))
+        order = pc.sort_indices(batch.select(["id", "doc"]), [("id", "ascending"), ("doc", "ascending")],
+                                null_placement="at_start").to_numpy()
+        docs = batch.column("doc").to_numpy()[order]
+        rank = np.empty(len(docs), np.int64)
+        rank[order] = np.concatenate([[0], np.cumsum(docs[1:] != docs[:-1])])
+        place = rank[row] << 32 | start
+        by = np.lexsort((place, content, key))
+        place, same = place[by], np.stack([key, content])[:, by]
+        new = np.concatenate([[True], (same[:, 1:] != same[:, :-1]).any(0)])
+        copy = np.empty(len(by), bool)
+        copy[by] = place != place[np.flatnonzero(new)][np.cumsum(new) - 1]
+        key = np.where(copy, mixed((content + by).view(np.uint64)).view(np.int64), key)
+        row = pa.array(row)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id").take(row), batch.column("doc").take(row), pa.array(start, pa.int32()),
+             pa.array(windows, pa.int32()), pa.array(anchor, pa.int32()), pa.array(key), pa.array(content), pa.array(copy)],
+            ["id", "doc", "start", "windows", "anchor", "key", "content", "copy"])
 
 
 def _shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +150,8 @@ def _shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                           [*names, "copy"])
 
     for batch in batches:
+        yield rows(batch.filter(batch.column("copy")), True)
+        batch = batch.filter(pc.invert(batch.column("copy")))
         if not batch.num_rows:
             continue
         key, content, doc, start = (batch.column(n).to_numpy() for n in ("key", "content", "doc", "start"))
@@ -245,7 +268,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     place = f"id {id_type}, doc long, start int"
-    shared = (texts.mapInArrow(lambda b: _segment_rows(b, length), f"{place}, windows int, anchor int, key long, content long")
+    shared = (texts.mapInArrow(lambda b: _segment_rows(b, length), f"{place}, windows int, anchor int, key long, content long, copy boolean")
               .repartition("key").sortWithinPartitions("key", "content", "id", "doc", "start")
               .mapInArrow(_shared_segments, f"{place}, windows int, anchor int, key long, copy boolean").checkpoint())
 
