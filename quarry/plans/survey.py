@@ -84,13 +84,15 @@ def topic_model(counts: DataFrame, id_col: str, k: int = 5, top: int = 10,
                 max_iter: int = 30, seed: int = 42) -> DataFrame:
     """Latent Dirichlet allocation over ``(id, term, n)``; top terms per topic.
 
-    Probabilities are each topic's normalized term distribution.
+    Probabilities are each topic's normalized term distribution. Every
+    iteration reads every document, and the vocabulary holds every term.
     """
     docs = counts.groupBy(id_col).agg(
         F.flatten(F.collect_list(F.array_repeat("term", F.col("n").cast("int")))).alias("terms"))
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=1.0).fit(docs)
+    n_terms = max(1, counts.select("term").distinct().count())
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=1.0, vocabSize=n_terms).fit(docs)
     vectors = vectorizer.transform(docs).select("features")
-    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online").fit(vectors)
+    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0).fit(vectors)
     topics = model.describeTopics(top)
     vocab = counts.sparkSession.createDataFrame(
         list(enumerate(vectorizer.vocabulary)), "term_index int, term string")
