@@ -17,6 +17,7 @@ from quarry.functions.parsing import month_number
 from quarry.operators.interpolation import fill_gaps
 from quarry.operators.ordering import stratified_split
 from quarry.operators.stats import box_stats, lower_quantiles, profile_columns
+from quarry.session import state_dir
 from quarry.sources.tables import load_table
 
 TABLE = "hotel_bookings"
@@ -86,11 +87,13 @@ def prepared_bookings(raw: DataFrame, hotel: str = "City Hotel") -> DataFrame:
 
 def prepare_bookings(spark: SparkSession, root: str, hotel: str = "City Hotel",
                      output: str | None = None) -> DataFrame:
-    """Prepared bookings of one hotel; with ``output``, written as headed CSV."""
+    """Prepared bookings of one hotel, also written as headed CSV.
+
+    ``output`` is a new folder, by default one of the job's own under the shared state.
+    """
     prepared = prepared_bookings(load_table(spark, root, TABLE), hotel).select(
         "booking_id", *DERIVED)
-    if output:
-        prepared.write.mode("overwrite").option("header", True).csv(output)
+    prepared.write.option("header", True).csv(output or state_dir(spark, "prepared-bookings"))
     return prepared
 
 
@@ -158,8 +161,9 @@ RULE_COLUMNS = DERIVED + ["market_segment", "distribution_channel", "deposit_typ
 def association_rules(transactions: DataFrame, items: str = "items",
                       min_support: float = 0.01, min_confidence: float = 0.8) -> DataFrame:
     """Single-consequent rules with support, confidence and lift (parallel FP-growth)."""
-    model = FPGrowth(itemsCol=items, minSupport=min_support,
-                     minConfidence=min_confidence).fit(transactions)
+    tasks = transactions.sparkSession.sparkContext.defaultParallelism
+    model = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=min_confidence,
+                     numPartitions=tasks).fit(transactions)
     return model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),

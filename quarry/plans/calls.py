@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import (
     clock_hour, hms_seconds, is_hms, is_yes, iso_week_label, month_label,
     normalized_flag, quarter_label, sunday_week)
+from quarry.session import ensure_checkpoint_dir, state_dir
 from quarry.sources.tables import load_table
 
 TABLE = "agent_calls"
@@ -108,15 +109,19 @@ def agent_kpis(calls: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataFrame:
 
 def write_report(report: DataFrame, path: str, partition_col: str = "grain") -> None:
     """Write a report as headed CSV, one folder per value of ``partition_col``."""
-    (report.write.mode("overwrite").partitionBy(partition_col)
+    (report.write.partitionBy(partition_col)
      .option("header", True).csv(path))
 
 
 def call_center_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Raw calls to per-agent KPIs overall and by month, week, weekday and hour."""
-    report = agent_kpis(_calls(spark, root))
-    if output:
-        write_report(report, output)
+    """Raw calls to per-agent KPIs overall and by month, week, weekday and hour.
+
+    The report is also written as headed CSV to ``output``, a new folder, by
+    default one of the job's own under the shared state.
+    """
+    ensure_checkpoint_dir(spark)
+    report = agent_kpis(_calls(spark, root)).checkpoint()
+    write_report(report, output or state_dir(spark, "call-report"))
     return report
 
 
@@ -170,7 +175,7 @@ def agent_talk_quantiles_approx(spark: SparkSession, root: str,
     aggregate is partial on the map side and memory stays bounded for a
     dominant agent; relative rank error is about ``1/accuracy``.
     """
-    raw = distinct_calls(load_table(spark, root, TABLE))
+    raw = distinct_calls(load_table(spark, root, TABLE).select("call_id", "agent", "answered", "avg_talk_duration"))
     talk = (raw.select("agent", is_yes("answered").alias("is_answered"),
                        hms_seconds("avg_talk_duration").cast("double").alias("talk_s"))
             .filter(F.col("is_answered") & F.col("talk_s").isNotNull()))
@@ -182,7 +187,7 @@ def agent_talk_quantiles_approx(spark: SparkSession, root: str,
 
 def call_period_labels(spark: SparkSession, root: str) -> DataFrame:
     """Distinct calls per ISO-week, month, quarter and year label of call_date."""
-    calls = distinct_calls(load_table(spark, root, TABLE)).select("call_date")
+    calls = distinct_calls(load_table(spark, root, TABLE).select("call_id", "call_date"))
     labels = F.array(
         F.struct(F.lit("week").alias("kind"), iso_week_label("call_date").alias("label")),
         F.struct(F.lit("month").alias("kind"), month_label("call_date").alias("label")),
@@ -254,14 +259,12 @@ VALIDATION_COLUMNS = ["call_id", "call_ts", "answered", "talk_s", "reason"]
 def call_ingest_validation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Load raw calls, keep valid typed rows and quarantine the rest with a reason.
 
-    With ``output``, good rows go to ``<output>/calls`` as Parquet and bad
-    rows with their reason to ``<output>/quarantine``.
+    Good rows go to ``<output>/calls`` as Parquet and bad rows with their
+    reason to ``<output>/quarantine``. ``output`` is a new folder, by default
+    one of the job's own under the shared state.
     """
+    output = output or state_dir(spark, "checked-calls")
     checked = validate_calls(load_table(spark, root, TABLE))
-    if output:
-        checked = checked.persist()
-        (checked.filter(F.col("reason").isNull()).drop("reason")
-         .write.mode("overwrite").parquet(f"{output}/calls"))
-        (checked.filter(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(f"{output}/quarantine"))
+    checked.filter(F.col("reason").isNull()).drop("reason").write.parquet(f"{output}/calls")
+    checked.filter(F.col("reason").isNotNull()).write.parquet(f"{output}/quarantine")
     return checked.select(*VALIDATION_COLUMNS)

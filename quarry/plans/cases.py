@@ -16,6 +16,7 @@ from quarry.operators.joins import broadcast_if_small
 from quarry.operators.ordering import latest_per_key, sample_rows
 from quarry.operators.stats import missing_patterns, sparse_columns, value_counts
 from quarry.sources.files import union_batches, write_projections
+from quarry.session import state_dir
 from quarry.sources.tables import load_table
 
 TABLE = "case_reports"
@@ -92,9 +93,10 @@ def prepare_cases(spark: SparkSession, root: str, delivery_paths: list[str] | No
     """Append delivery files, drop sparse columns, clean, geocode and export extracts.
 
     ``delivery_paths`` lists separate delivery files to append by column
-    name; by default the combined ``case_reports`` table is read. With
-    ``output``: ``<output>/cases`` (all columns), one folder per keyed
-    extract, and ``<output>/missing_provinces``.
+    name; by default the combined ``case_reports`` table is read. Writes
+    ``<output>/cases`` (all columns), one folder per keyed extract, and
+    ``<output>/missing_provinces``; ``output`` is a new folder, by default one
+    of the job's own under the shared state.
     """
     if delivery_paths:
         raw = union_batches([spark.read.parquet(p) for p in delivery_paths])
@@ -103,13 +105,11 @@ def prepare_cases(spark: SparkSession, root: str, delivery_paths: list[str] | No
     sparse = [c for c in sparse_columns(raw, 0.9) if c not in KEPT]
     raw = raw.drop(*sparse)
     gazetteer = load_table(spark, root, GAZETTEER)
-    cases = clean_cases(raw, gazetteer)
-    if output:
-        cases = cases.persist()
-        cases.write.mode("overwrite").parquet(f"{output}/cases")
-        write_projections(cases, "case_code", EXTRACTS, output)
-        (missing_provinces(raw, gazetteer).write.mode("overwrite").option("header", True)
-         .csv(f"{output}/missing_provinces"))
+    output = output or state_dir(spark, "prepared-cases")
+    clean_cases(raw, gazetteer).write.parquet(f"{output}/cases")
+    cases = spark.read.parquet(f"{output}/cases")
+    write_projections(cases, "case_code", EXTRACTS, output)
+    missing_provinces(raw, gazetteer).write.option("header", True).csv(f"{output}/missing_provinces")
     return cases
 
 

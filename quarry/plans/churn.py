@@ -26,6 +26,7 @@ from quarry.operators.features import (
 from quarry.operators.metrics import accuracy_kappa, binary_metrics, confusion_counts
 from quarry.operators.neighbours import nearest_neighbours, silhouettes
 from quarry.operators.ordering import hash_positions, stratified_folds, stratified_split
+from quarry.session import state_dir
 from quarry.sources.tables import load_table
 
 TABLE = "subscribers"
@@ -149,7 +150,8 @@ def churn_segments(spark: SparkSession, root: str, ks: range = range(2, 11), see
     """k-means segments of all subscribers; k chosen by mean Euclidean silhouette.
 
     Silhouettes of every k come from one blocked all-pairs distance pass.
-    With ``output``, the silhouette of each k is written there as CSV.
+    The silhouette of each k is written as headed CSV to ``output``, a new
+    folder, by default one of the job's own under the shared state.
     """
     frame = churn_frame(spark, root)
     prep, _, kept = fit_features(frame)
@@ -167,9 +169,8 @@ def churn_segments(spark: SparkSession, root: str, ks: range = range(2, 11), see
     sil = silhouettes(labelled, "customer_id", "_x", "_labels")
     sil_rows = sorted(sil.collect(), key=lambda r: r["labelling"])
     per_k = [(list(ks)[r["labelling"]], r["silhouette"]) for r in sil_rows]
-    if output:
-        spark.createDataFrame(per_k, "k int, silhouette double").write.mode("overwrite") \
-            .option("header", True).csv(output)
+    (spark.createDataFrame(per_k, "k int, silhouette double").write.option("header", True)
+     .csv(output or state_dir(spark, "churn-segments")))
     best_k = max(per_k, key=lambda t: (t[1] if t[1] is not None else float("-inf"), -t[0]))[0]
     return (labelled.groupBy(F.col(f"_k{best_k}").cast("int").alias("segment"))
             .agg(F.count("*").alias("size"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.parsing import month_name, month_number
 from quarry.operators.interpolation import fill_gaps
+from quarry.session import state_dir
 from quarry.sources.tables import load_table
 
 TABLE = "monthly_calls"
@@ -46,14 +47,14 @@ def helpline_seasonality_report(spark: SparkSession, root: str,
                                 output: str | None = None) -> DataFrame:
     """Totals by calendar month across helplines and kept years.
 
-    With ``output``, the unparsable month labels and their counts are
-    written to ``<output>/unparsable_months`` as headed CSV.
+    The unparsable month labels and their counts are written to
+    ``<output>/unparsable_months`` as headed CSV; ``output`` is a new folder,
+    by default one of the job's own under the shared state.
     """
     excluded = [2020] if excluded_years is None else excluded_years
     raw = load_table(spark, root, TABLE)
-    if output:
-        (unparsable_months(raw).write.mode("overwrite").option("header", True)
-         .csv(f"{output}/unparsable_months"))
+    output = output or state_dir(spark, "helpline-seasonality")
+    unparsable_months(raw).write.option("header", True).csv(f"{output}/unparsable_months")
     kept = clean_months(raw)
     if excluded:
         kept = kept.filter(~F.col("year").isin(excluded))

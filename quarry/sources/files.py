@@ -50,8 +50,8 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, fmt: str = "csv",
                 partition_by: list[str] | None = None) -> None:
-    """Write a table (headed CSV or Parquet), replacing what is at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write a table (headed CSV or Parquet) to ``path``, which must not exist yet."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
