@@ -151,3 +151,23 @@ def case_sample(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -
     """Exactly ``min(n, rows)`` case rows drawn without replacement."""
     rows = load_table(spark, root, TABLE)
     return sample_rows(rows, n, seed).select("case_code", "batch_no")
+
+
+DELAYS = {
+    "specimen_to_report": ("date_specimen", "date_rep_conf"),
+    "report_to_recovery": ("date_rep_conf", "date_recover"),
+    "report_to_death": ("date_rep_conf", "date_died"),
+}
+
+
+def case_reporting_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and longest days per region between specimen, report and recovery or death.
+
+    A case delivered more than once counts once per region and stage, with its
+    largest delay, so delivering a file again changes nothing.
+    """
+    per_case = load_table(spark, root, TABLE).groupBy("region_res", "case_code").agg(
+        *[F.max(F.date_diff(end, start)).alias(stage) for stage, (start, end) in DELAYS.items()])
+    stages = F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("days")) for stage in DELAYS])
+    return (per_case.select("region_res", F.inline(stages)).where("days is not null").groupBy("region_res", "stage")
+            .agg(F.count("*").alias("cases"), F.avg("days").alias("mean_days"), F.max("days").alias("max_days")))
