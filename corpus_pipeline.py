@@ -36,15 +36,26 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of earlier ones; those of which nothing is left go."""
+    """Documents without passages of earlier ones; those of which nothing is left go.
+
+    ``whole_text`` keeps the text of each document that lost lines, so that near
+    copies can still be told by it.
+    """
     found = remove_repeated_chunks(docs).where((F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0))
-    return _with_text(found, "text", docs.columns)
+    whole = F.struct("row.*", F.when(F.col("n_removed") > 0, F.col("row.text")).alias("whole_text"))
+    return _with_text(found.withColumn("row", whole), "text", [*docs.columns, "whole_text"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _with_ids(docs, groups).dropDuplicates(["doc_id", "text"])
+    """The document with the smallest id of each near-duplicate group.
+
+    Documents that lost lines are compared with and without them: what is left of
+    a near copy resembles nothing, and shared passages can hide a near copy.
+    """
+    whole = docs.where("whole_text is not null").select("doc_id", F.col("whole_text").alias("text"))
+    groups = near_duplicate_groups(docs.select("doc_id", "text").unionByName(whole))
+    first = groups.groupBy("doc_id").agg(F.min(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first")).where("first")
+    return _with_ids(docs.drop("whole_text"), first).dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,31 @@
+"""Copies of texts on their way through the corpus pipeline."""
+
+import random
+
+from corpus_pipeline import drop_near_duplicates, drop_repeated_lines
+
+
+def test_exact_and_near_copies_leave_no_fragments(spark, scratch_dir):
+    """Made-up texts of several lines; copies are exact, or differ in one word of one or two lines."""
+    draw = random.Random(7)
+
+    def text():
+        return [[f"w{draw.randrange(10**6)}" for _ in range(draw.randrange(3, 40))] for _ in range(12)]
+
+    def changed(lines, places):
+        return [["other", *line[1:]] if i in places else line for i, line in enumerate(lines)]
+
+    originals = [text() for _ in range(6)]
+    shared = text()[:4]
+    copies = [*originals, *[changed(t, {5}) for t in originals], *[changed(t, {0, 11}) for t in originals]]
+    # Two different texts that share a passage both stay, the second one without it.
+    mixed = [[*shared, *text()], [*text(), *shared]]
+    texts = ["\n".join(map(" ".join, t)) for t in [*originals, *copies, *mixed]]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    drop_repeated_lines(spark, docs, "").write.parquet(f"{scratch_dir}/lines")
+    left = drop_near_duplicates(spark, spark.read.parquet(f"{scratch_dir}/lines"), "")
+    assert left.columns == docs.columns
+    last = "\n".join(map(" ".join, mixed[1][:-4]))
+    n = len(texts)
+    assert {r.doc_id: r.text for r in left.collect()} == {**dict(enumerate(texts[:6])), n - 2: texts[-2], n - 1: last}
