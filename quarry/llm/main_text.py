@@ -38,6 +38,60 @@ OTHER_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
     "replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+# Containers of these names have article elements of their own, such as one for each comment.
+LISTS = frozenset("comment comments disqus promo related replies".split())
+
+
+def _names(attributes: str) -> tuple[set[str], set[str]]:
+    """Words in class, id and role: whole ones, and those between hyphens and the like."""
+    values = [value.strip("\"'").lower() for value in NAMES.findall(attributes)]
+    return {w for v in values for w in v.split()}, {w for v in values for w in re.split(r"[^a-z]+", v)}
+
+
+def _skipped_containers(html: str, tokens: list[re.Match[str]]) -> set[int]:
+    """Places in ``tokens`` of the containers without article text.
+
+    A container whose tag or name says so may still be the frame of the whole
+    page, like ``has-sidebar``. It stays if it holds the main element or all
+    article elements, or if only a part of its name is a listed word and it
+    holds most of the text.
+    """
+    open_tags: list[tuple[str, int, bool, bool, int, int, int]] = []
+    skipped: dict[int, tuple[bool, bool, int, int, int]] = {}
+    size = mains = articles = inside = at = 0
+
+    def close() -> str:
+        nonlocal inside
+        tag, place, listed, weak, *before = open_tags.pop()
+        inside -= tag in ARTICLES
+        if place >= 0:
+            skipped[place] = (listed, weak, size - before[0], mains - before[1], articles - before[2])
+        return tag
+
+    for place, token in enumerate(tokens):
+        size += len(html[at:token.start()].strip())
+        at = token.end()
+        tag = (token[3] or "").lower()
+        if tag not in CONTAINERS:
+            continue
+        if token[2]:
+            if any(entry[0] == tag for entry in open_tags):
+                while close() != tag:
+                    pass
+        elif not token[4].endswith("/"):
+            whole, parts = _names(token[4])
+            named = tag not in ("html", "body", "article", "main") and not parts.isdisjoint(OTHER_NAMES)
+            other = tag in OTHER_TAGS or (tag == "header" and not inside)
+            weak = not (other and tag != "form") and whole.isdisjoint(OTHER_NAMES)
+            open_tags.append((tag, place if named or other else -1, other or not parts.isdisjoint(LISTS), weak, size, mains, articles))
+            mains += tag == "main"
+            articles += tag == "article"
+            inside += tag in ARTICLES
+    size += len(html[at:].strip())
+    while open_tags:
+        close()
+    return {place for place, (listed, weak, held, held_mains, held_articles) in skipped.items()
+            if not (held_mains or (held_articles and held_articles == articles and not listed) or (weak and 2 * held > size))}
 
 
 def text_lines(html: str) -> list[tuple[str, int]]:
@@ -52,7 +106,9 @@ def text_lines(html: str) -> list[tuple[str, int]]:
             lines.append((text, article))
         parts.clear()
 
-    for token in TOKEN.finditer(html):
+    tokens = list(TOKEN.finditer(html))
+    others = _skipped_containers(html, tokens)
+    for place, token in enumerate(tokens):
         if not skipped:
             parts.append(html[at:token.start()])
         at = token.end()
@@ -70,9 +126,7 @@ def text_lines(html: str) -> list[tuple[str, int]]:
                     pass
                 _, skipped, article = open_tags[-1] if open_tags else ("", False, 0)
         elif not token[4].endswith("/"):
-            names = {w for value in NAMES.findall(token[4]) for w in re.split(r"[^a-z]+", value.lower())}
-            skipped = skipped or tag in OTHER_TAGS or (tag == "header" and not article) or (
-                tag not in ("html", "body", "article", "main") and not names.isdisjoint(OTHER_NAMES))
+            skipped = skipped or place in others
             if tag in ARTICLES and not article:
                 articles += 1
                 article = articles

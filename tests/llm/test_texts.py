@@ -76,6 +76,16 @@ def test_main_text_of_pages():
     assert [main_text(x) for x in (None, "", "<p>", "<!-- x", "plain  text", "<nav>x</nav>")] == ["", "", "", "", "plain text", ""]
 
 
+def test_frames_named_after_their_surroundings_keep_the_article():
+    """Made-up pages whose frame has a name or tag that usually means other text."""
+    text = "The text of the article goes on and on."
+    for page in (f'<div class="content-sidebar-wrap"><main><p>{text}</p></main><aside>Side</aside></div>',
+                 f'<div class="site has-sidebar"><p>{text}</p><nav>Menu</nav></div>',
+                 f'<div class="sidebar"><article>{text}</article></div><footer>{text * 9}</footer>',
+                 f'<form><p>{text}</p><div class="site-footer">End</div></form>'):
+        assert main_text(page) == text
+
+
 def test_misspelt_insults_score_high():
     """Made-up toxic texts; the test misspells a word that the training spells right."""
     texts = [made_up(30, 500) for _ in range(400)]
