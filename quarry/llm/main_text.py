@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from statistics import median
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,11 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import load_table
 
-# Lines summed in one window, and the share of the fullest window at which text surges or dives.
+# Lines summed in one window, and the share of a full window at which text surges or dives.
 WINDOW = 3
 EDGE_SHARE = 0.1
+# Lines from this length on are paragraphs; a full window holds paragraphs of median length.
+PARAGRAPH_CHARS = 80
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -140,7 +143,8 @@ def text_lines(html: str) -> list[tuple[str, int]]:
 def main_text(html: str | None) -> str:
     """The lines between the surge and the dive around the fullest window, joined by blank lines.
 
-    Inside an article element the points move out to its edges, so that short
+    The points move on over thin lines if the full ones behind them outweigh
+    them. Inside an article element they move out to its edges, so that short
     first and last paragraphs stay.
     """
     lines = text_lines(html or "")
@@ -149,16 +153,20 @@ def main_text(html: str | None) -> str:
     sizes = [len(text) for text, _ in lines]
     sums = [sum(sizes[max(0, i - WINDOW // 2):i + WINDOW // 2 + 1]) for i in range(len(lines))]
     peak = max(range(len(lines)), key=lambda i: (lines[i][1] > 0, sums[i]))
-    article, least = lines[peak][1], EDGE_SHARE * sums[peak]
-
-    def inside(i: int) -> bool:
-        return lines[i][1] == article if article else sums[i] >= least and not lines[i][1]
-
-    surge = dive = peak
-    while surge and inside(surge - 1):
-        surge -= 1
-    while dive + 1 < len(lines) and inside(dive + 1):
-        dive += 1
+    if article := lines[peak][1]:
+        return "\n\n".join(text for text, number in lines if number == article)
+    full = WINDOW * median([size for size in sizes if size >= PARAGRAPH_CHARS] or sizes)
+    least = EDGE_SHARE * min(sums[peak], full)
+
+    def edge(places: range) -> int:
+        last, balance = peak, 0.0
+        for i in places:
+            balance += sizes[i] if sums[i] >= least else -least
+            if sums[i] >= least and balance >= 0:
+                last, balance = i, 0.0
+        return last
+
+    surge, dive = edge(range(peak - 1, -1, -1)), edge(range(peak + 1, len(lines)))
     return "\n\n".join(text for text, _ in lines[surge:dive + 1])
 
 

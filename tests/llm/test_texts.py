@@ -86,6 +86,14 @@ def test_frames_named_after_their_surroundings_keep_the_article():
         assert main_text(page) == text
 
 
+def test_text_goes_on_after_thin_lines():
+    """A made-up page without an article element: one very long paragraph, a list, and more paragraphs."""
+    blocks = ["long " * 1200, *["point " * 25] * 4, *["Full text. " * 40] * 6, *["Short item"] * 4, *["More text. " * 40] * 6]
+    page = "".join(f"<p>{b}</p>" for b in blocks) + "<p>Link</p>" * 30 + "<p>All rights reserved by the makers of this page.</p>"
+    found = main_text(page).split("\n\n")
+    assert found[:len(blocks)] == [b.strip() for b in blocks] and len(found) <= len(blocks) + 1
+
+
 def test_misspelt_insults_score_high():
     """Made-up toxic texts; the test misspells a word that the training spells right."""
     texts = [made_up(30, 500) for _ in range(400)]
