@@ -3,7 +3,9 @@
 Fixed rules reject very short and self-repeating texts. The rest are judged
 against their own language and source: a minimum-covariance-determinant estimate
 describes the densest three quarters of each group's statistics, and documents
-too far from it by Mahalanobis distance are rejected. All of it is Spark SQL.
+too far from it by Mahalanobis distance are rejected. Small groups are estimated
+with others of their language; small languages share their spread, but each keeps
+its own centre. All of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ MAX_REPEAT_PERCENT = 20
 
 # Share of a group that the estimate describes.
 CORE_SHARE = 0.75
-# Groups with fewer documents are estimated together.
+# Groups with fewer documents are estimated with others.
 MIN_GROUP = 100
 # Squared distance, in units where the median of a clean group is that of a chi-squared variable.
 MAX_DISTANCE = 40.0
@@ -68,7 +70,8 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.length(F.regexp_replace("text", r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals")).alias("counts"))
+        F.length(F.regexp_replace("text", r"[^\p{Lu}]+", "")).cast("long").alias("n_capitals"),
+        F.length(F.regexp_replace("text", r"[^\p{Ll}]+", "")).cast("long").alias("n_small")).alias("counts"))
 
 
 def _distance(group: str) -> Column:
@@ -136,6 +139,26 @@ def robust_distances(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(middle, keys).withColumn("distance", F.col("distance") / scale).drop("middle")
 
 
+def _comparable_groups(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``lang`` and ``source`` of the group that each is judged in, "*" for several.
+
+    Sources with fewer than MIN_GROUP documents form one group per language.
+    Where that is still too small, the statistics become distances from the
+    language's medians, so that languages share a spread but no centre.
+    """
+    sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    small = sizes.where(F.col("n") < MIN_GROUP)
+    pools = small.groupBy("lang").agg((F.sum("n") >= MIN_GROUP).alias("enough"))
+    pools = small.join(pools, "lang").select("lang", "source", "enough")
+    middles = (rows.join(pools.where(~F.col("enough")), ["lang", "source"]).groupBy("lang")
+               .agg(F.struct(*[F.percentile_approx(c, 0.5).alias(c) for c in STATISTICS]).alias("middle")))
+    pools = pools.join(middles.withColumn("enough", F.lit(False)), ["lang", "enough"], "left")
+    return rows.join(pools, ["lang", "source"], "left").withColumns({
+        "lang": F.when(~F.col("enough"), "*").otherwise(F.col("lang")),
+        "source": F.when(F.col("enough").isNotNull(), "*").otherwise(F.col("source")),
+        **{c: F.col(c) - F.coalesce(F.col(f"middle.{c}"), F.lit(0.0)) for c in STATISTICS}}).drop("enough", "middle")
+
+
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                     source_col: str = "source") -> DataFrame:
     """Counts and verdict of each document.
@@ -151,18 +174,15 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                         F.coalesce(F.col(source_col), F.lit("")).alias("source")))
             .select("row.id", "row.lang", "row.source", "counts.*"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    # Counts are smoothed, so that a short text's chance capitals weigh little.
+    # Counts are smoothed, so that a short text's chance capitals weigh little. Capitals are counted among letters
+    # that have case, so that in scripts without capitals the length of a text plays no part.
     rows = rows.withColumns({
         "base_failed": failed,
         "symbol_rate": F.log((F.col("n_symbols") + 2) / (F.col("word_chars") + 200)),
         "word_length": F.log((F.col("word_chars") + 50) / (F.col("n_words") + 10)),
-        "capital_rate": F.log((F.col("n_capitals") + 5) / (F.col("word_chars") + 200))}).checkpoint()
+        "capital_rate": F.log((F.col("n_capitals") + 5) / (F.col("n_capitals") + F.col("n_small") + 200))}).checkpoint()
     passed = rows.where(~F.col("base_failed"))
-    sizes = passed.groupBy("lang", "source").agg((F.count("*") >= MIN_GROUP).alias("own"))
-    grouped = passed.join(sizes, ["lang", "source"]).withColumns({
-        "lang": F.when(F.col("own"), F.col("lang")).otherwise("*"),
-        "source": F.when(F.col("own"), F.col("source")).otherwise("*")}).drop("own")
-    judged = robust_distances(grouped, ["lang", "source"]).withColumn("kept", F.col("distance") <= MAX_DISTANCE)
+    judged = robust_distances(_comparable_groups(passed), ["lang", "source"]).withColumn("kept", F.col("distance") <= MAX_DISTANCE)
     rest = rows.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     return judged.unionByName(rest).select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

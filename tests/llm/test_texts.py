@@ -41,6 +41,23 @@ def test_quality_counts_and_outliers(spark):
     assert all(found[i].kept for i in range(30, 330))
 
 
+def test_small_languages_are_judged_by_their_own_centre(spark):
+    """Made-up words in three languages, one without capitals, and a few texts full of symbols."""
+    draw = random.Random(8)
+
+    def text(letters, words, capital):
+        made = ["".join(draw.choices(letters, k=draw.randrange(2, 9))) for _ in range(words)]
+        return " ".join(w.capitalize() if capital and i % 8 == 0 else w for i, w in enumerate(made))
+
+    latin, arabic = "abcdefghijklmnoprstuvwz", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"
+    rows = [(text(latin, draw.randrange(50, 900), True), "en", "a") for _ in range(150)]
+    rows += [(text(latin, draw.randrange(50, 900), True), "de", f"s{i % 3}") for i in range(90)]
+    rows += [(text(arabic, draw.randrange(50, 3000), False), "ar", f"s{i % 3}") for i in range(20)]
+    junk = [(" ".join(f"#*$%{w}|<>" for w in text(letters, 90, False).split()), lang, "s1") for letters, lang in ((latin, "de"), (arabic, "ar"))]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + junk)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in judge_documents(docs).collect() if not r.kept} == {len(rows), len(rows) + 1}
+
+
 def test_benchmark_passages_equal_plain_search(spark):
     items = [(str(i), made_up(n, 4)) for i, n in enumerate([3, 10, 11, 14, 30])] + [("e", None), ("f", "..."), ("g", "Únique ünit")]
     texts = [made_up(DRAW.randrange(1, 300), 4) for _ in range(40)] + [None, "", items[4][1].upper(), f"so {items[3][1]}. End", "x únique ünit y Únique, ünit"]
