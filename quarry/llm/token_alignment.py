@@ -36,7 +36,7 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 # A block of documents holds about this many characters.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 WORDS_AT_ONCE = 1000
 ROWS_AT_ONCE = 1000
 DOCUMENT_WORDS_AT_ONCE = 300_000
@@ -86,15 +86,17 @@ class Aligner:
     def ends(self, text: str) -> tuple[np.ndarray, ...] | None:
         """Token ids and their end bytes, of A and of B; none if a tokenizer changes the text."""
         data = text.encode()
-        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(f"x{text}", return_type="proto").pieces
-        a_ids, b_ids = np.array(a.ids, np.int64), np.array([p.id for p in b][1:], np.int64)
+        a = self.a.encode(text, add_special_tokens=False)
+        a_ids = a.ids
+        b_ids, b_ends = zip(*[(p.id, p.end) for p in self.b.encode(f"x{text}", return_type="proto").pieces][1:], strict=True)
         if b"".join(map(self.a_bytes.__getitem__, a_ids)) != data or b"".join(map(self.b_bytes.__getitem__, b_ids)) != data:
             return None
+        a_ids, b_ids = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
         byte_at = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
         spans = np.array(a.offsets, np.int64).reshape(-1, 2)
         shared = np.append(spans[1:, 0] < spans[:-1, 1], False)
         a_ends = np.where(shared, np.cumsum(self.a_length[a_ids]), byte_at[spans[:, 1]])
-        b_ends = np.where(self.fallback[b_ids], np.cumsum(self.b_length[b_ids]), np.array([p.end for p in b][1:], np.int64) - 1)
+        b_ends = np.where(self.fallback[b_ids], np.cumsum(self.b_length[b_ids]), np.array(b_ends, np.int64) - 1)
         return a_ids, a_ends, b_ids, b_ends
 
     def group_texts(self, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], word: np.ndarray, words: int) -> list[bytes]:
@@ -134,6 +136,11 @@ def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def _once(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def _distinct(groups: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct ids of each group, how often each occurs there, and how many each group has."""
     keys, times = np.unique(groups << 32 | ids, return_counts=True)
@@ -165,7 +172,7 @@ def align_words(words: dict[str, int], model: Aligner) -> Words:
             changed[own] = True
             continue
         a_ids, a_ends, b_ids, b_ends = found
-        cuts = np.intersect1d(a_ends, b_ends)
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         of_a, of_b = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
         word = np.searchsorted(np.cumsum([len(w.encode()) for w in run]), cuts)
         for i, text in zip(own, model.group_texts((a_ids, of_a), (b_ids, of_b), word, len(run)), strict=True):
@@ -196,10 +203,10 @@ def _documents_with(link: np.ndarray, links: np.ndarray, pairs: int, words: np.n
     while a < len(lengths):
         b = max(a + 1, int(np.searchsorted(start, start[a] + DOCUMENT_WORDS_AT_ONCE, "right")) - 1)
         document = np.repeat(np.arange(b - a), lengths[a:b])
-        once = np.unique(document << 32 | words[start[a]:start[b]])
+        once = _once(document << 32 | words[start[a]:start[b]])
         document, word = once >> 32, once & 0xFFFFFFFF
         held = np.repeat(document, links[word]) * pairs + link[_spread(first[word], links[word])]
-        out += np.bincount(np.unique(held) % max(1, pairs), minlength=pairs)
+        out += np.bincount(_once(held) % max(1, pairs), minlength=pairs)
         a = b
     return out
 
