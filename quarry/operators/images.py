@@ -18,13 +18,22 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 SIDE = 28
+WHITE = 255.0
 
 # Sobel kernel for the horizontal gradient (the vertical one is its transpose).
 SOBEL_X = np.array([[-1, 0, 1], [-2, 0, 2], [-1, 0, 1]], dtype=float)
 
+# Each pixel against its eight neighbours.
+CORNER = np.array([[-1, -1, -1], [-1, 8, -1], [-1, -1, -1]], dtype=float)
+CORNER_SHARE = 95
+RADIAL_DEGREE = 3
+
 BASIC_COLUMNS = ["edge_strength", "m1", "m2", "m3", "m4"]
 HU_COLUMNS = [f"hu{i}" for i in range(1, 8)]
 BASIC_SCHEMA = StructType([StructField(c, DoubleType()) for c in BASIC_COLUMNS])
+RADIAL_COLUMNS = [f"radial{i}" for i in range(1, (RADIAL_DEGREE + 1) * (RADIAL_DEGREE + 2) // 2 + 1)]
+DESCRIPTOR_COLUMNS = [*BASIC_COLUMNS, *HU_COLUMNS, "corner_density", "fourier_mean", "fourier_sd", *RADIAL_COLUMNS]
+DESCRIPTOR_SCHEMA = StructType([StructField(c, DoubleType()) for c in DESCRIPTOR_COLUMNS])
 HU_SCHEMA = StructType([StructField(c, DoubleType()) for c in HU_COLUMNS])
 
 
@@ -48,9 +57,9 @@ def wrapped_filter(images: np.ndarray, kernel: np.ndarray) -> np.ndarray:
 
 
 def basic_features(images: np.ndarray) -> pd.DataFrame:
-    """Mean Sobel gradient magnitude and raw moments mean(x^p), p = 1..4."""
-    gx = wrapped_filter(images, SOBEL_X)
-    gy = wrapped_filter(images, SOBEL_X.T)
+    """Mean Sobel gradient magnitude of the pixels scaled to 0-1, and raw moments mean(p^k), k = 1..4."""
+    gx = wrapped_filter(images / WHITE, SOBEL_X)
+    gy = wrapped_filter(images / WHITE, SOBEL_X.T)
     flat = images.reshape(len(images), -1)
     return pd.DataFrame({
         "edge_strength": np.sqrt(gx ** 2 + gy ** 2).reshape(len(images), -1).mean(axis=1),
@@ -94,6 +103,43 @@ def hu_invariants(images: np.ndarray) -> pd.DataFrame:
     return out.astype(object).where(pd.notna(out), None)
 
 
+def corner_density(images: np.ndarray) -> np.ndarray:
+    """Share of pixels whose corner response exceeds the image's 95th percentile; blank images give NaN."""
+    response = wrapped_filter(images, CORNER).reshape(len(images), -1)
+    share = (response > np.percentile(response, CORNER_SHARE, axis=1)[:, None]).mean(axis=1)
+    return np.where(images.any(axis=(1, 2)), share, np.nan)
+
+
+def radial_basis(height: int = SIDE, width: int = SIDE) -> np.ndarray:
+    """Weights of every pixel in each radial moment, one column per moment.
+
+    For n = 0..3 and m = -n, -n + 2, .., n the weight is r^n cos(m t) on the
+    disc r <= 1 around the middle pixel, divided by the disc's pixels.
+    """
+    row, col = np.indices((height, width)) - np.array([height // 2 - 1, width // 2 - 1])[:, None, None]
+    distance = np.hypot(row, col)
+    r, t = distance / (height // 2), np.arccos(row / np.where(distance > 0, distance, 1.0))
+    inside = r <= 1
+    moments = [inside * r ** n * np.cos(m * t) for n in range(RADIAL_DEGREE + 1) for m in range(-n, n + 1, 2)]
+    return np.stack(moments, axis=-1).reshape(height * width, -1) / inside.sum()
+
+
+def descriptors(images: np.ndarray) -> pd.DataFrame:
+    """All 25 descriptors; Hu invariants, Fourier magnitudes and radial moments use pixels scaled to 0-1."""
+    scaled = images / WHITE
+    spectrum = np.abs(np.fft.fft2(scaled)).reshape(len(images), -1)
+    out = pd.concat([basic_features(images), hu_invariants(scaled)], axis=1)
+    out["corner_density"] = pd.Series(corner_density(images)).astype(object).where(images.any(axis=(1, 2)), None)
+    out["fourier_mean"], out["fourier_sd"] = spectrum.mean(axis=1), spectrum.std(axis=1, ddof=1)
+    out[RADIAL_COLUMNS] = scaled.reshape(len(images), -1) @ radial_basis()
+    return out
+
+
+@pandas_udf(DESCRIPTOR_SCHEMA)
+def _descriptor_udf(pixels: pd.Series) -> pd.DataFrame:
+    return descriptors(image_stack(pixels)) if len(pixels) else pd.DataFrame(columns=DESCRIPTOR_COLUMNS, dtype=float)
+
+
 @pandas_udf(BASIC_SCHEMA)
 def _basic_udf(pixels: pd.Series) -> pd.DataFrame:
     return basic_features(image_stack(pixels))
@@ -114,6 +160,11 @@ def hu_struct(pixels: Column | str) -> Column:
     return _hu_udf(F.col(pixels) if isinstance(pixels, str) else pixels)
 
 
+def descriptor_struct(pixels: Column | str) -> Column:
+    """Struct of all 25 descriptors of a 28 x 28 image."""
+    return _descriptor_udf(F.col(pixels) if isinstance(pixels, str) else pixels)
+
+
 def nearest_centroid_udf(centroids: np.ndarray, labels: list[int]):
     """A pandas UDF giving the label of the nearest centroid (ties to the smaller label).
 

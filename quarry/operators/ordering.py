@@ -111,6 +111,24 @@ def running_total(df: DataFrame, order_by: list[str], value: Column, name: str,
             .drop("_bucket", "_local", "_offset", "_v"))
 
 
+def keyed_running_totals(df: DataFrame, keys: list[str], order_by: str, values: list[str],
+                         buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
+    """Add ``<value>_before`` for each of ``values``: its sum over the key's rows with a smaller ``order_by``.
+
+    ``order_by`` is unique within a key. Each key is cut into range buckets that
+    sort in parallel, so one large key does not sort in one task.
+    """
+    staged = _range_buckets(df, order_by, bucket_count(df, buckets), accuracy)
+    before = [Window.unboundedPreceding, -1]
+    sums = staged.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(v) for v in values])
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*before)
+    offsets = sums.select(*keys, "_bucket", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_{v}_offset") for v in values])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(order_by).rowsBetween(*before)
+    local = staged.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"_{v}_local") for v in values])
+    return local.join(offsets, [*keys, "_bucket"]).select(
+        *df.columns, *[(F.col(f"_{v}_offset") + F.col(f"_{v}_local")).alias(f"{v}_before") for v in values])
+
+
 def number_rows(df: DataFrame, order_by: list[str], name: str = "row_number",
                 buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
     """1-based position of each row in the order of ``order_by`` (ascending).

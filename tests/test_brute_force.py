@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quarry.operators import images
 from quarry.plans import ads, bookings, digits, subscribers
 
 from .oracle import spark_rows
@@ -33,11 +34,35 @@ def test_digit_basic_features_by_loops(spark, data_dir, scale):
                         gx += sobel_x[dr + 1, dc + 1] * v
                         gy += sobel_y[dr + 1, dc + 1] * v
                 mag[r, c] = np.hypot(gx, gy)
-        want = [mag.mean()] + [np.mean(img.ravel() ** p) for p in (1, 2, 3, 4)]
+        want = [mag.mean() / 255] + [np.mean(img.ravel() ** p) for p in (1, 2, 3, 4)]
         have = got.loc[row.scan_id, ["edge_strength", "m1", "m2", "m3", "m4"]].astype(float)
         assert np.allclose(have.to_numpy(), want, rtol=1e-9)
 
 
+def test_digit_image_features_by_sums(spark, small):
+    got = spark_rows(digits.digit_image_features(spark, small)).set_index("scan_id")
+    basic = spark_rows(digits.digit_basic_features(spark, small)).set_index("scan_id")
+    assert got.shape[1] == 25 and np.allclose(got[basic.columns].astype(float), basic.loc[got.index].astype(float))
+    wave = np.exp(-2j * np.pi * np.outer(np.arange(28), np.arange(28)) / 28)
+    for row in _pixels(small).head(8).itertuples():
+        p = np.asarray(row.pixels, dtype=float).reshape(28, 28)
+        response = [8 * p[r, c] - sum(p[(r + i) % 28, (c + j) % 28] for i in (-1, 0, 1) for j in (-1, 0, 1) if i or j)
+                    for r in range(28) for c in range(28)]
+        spectrum = np.abs(wave @ (p / 255) @ wave)
+        want = [np.mean(response > np.quantile(response, 0.95)), spectrum.mean(), spectrum.std(ddof=1)]
+        disc = [(r - 13, np.hypot(r - 13, c - 13), p[r, c] / 255) for r in range(28) for c in range(28) if np.hypot(r - 13, c - 13) <= 14]
+        for n in range(4):
+            for m in range(-n, n + 1, 2):
+                want.append(sum((d / 14) ** n * np.cos(m * np.arccos(a / d if d else 0)) * x for a, d, x in disc) / len(disc))
+        have = got.loc[row.scan_id].astype(float)
+        assert np.allclose(have[["corner_density", "fourier_mean", "fourier_sd", *[f"radial{i}" for i in range(1, 11)]]], want)
+
+
+def test_blank_images_have_no_corners_or_hu_moments():
+    blank = images.descriptors(np.zeros((2, 28, 28)))
+    assert blank[["corner_density", "hu1"]].isna().all(axis=None) and (blank[["fourier_mean", "radial1"]] == 0).all(axis=None)
+
+
 def test_digit_hu_moments_by_formula(spark, small):
     got = spark_rows(digits.digit_hu_moments(spark, small)).set_index("scan_id")
     for row in _pixels(small).head(8).itertuples():
