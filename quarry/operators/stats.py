@@ -150,3 +150,25 @@ def sparse_columns(df: DataFrame, max_missing_share: float = 0.9) -> list[str]:
         return []
     return [c for i, c in enumerate(df.columns)
             if (rows - row[f"_p{i}"]) / rows > max_missing_share]
+
+
+def class_histograms(df: DataFrame, columns: list[str], label: str, bins: int = 10) -> DataFrame:
+    """Joint counts of ``bins`` equal-width bins for each class and pair of columns, a column with itself included.
+
+    Bins cut each column's range over all rows; a null leaves the row out of
+    that column's pairs. All pairs are counted in one aggregate. Columns:
+    label, x, y, x_bin, y_bin, n.
+    """
+    limits = df.agg(*[F.min(c) for c in columns], *[F.max(c) for c in columns]).first()
+    cut = {}
+    for i, c in enumerate(columns):
+        low, high = limits[i], limits[len(columns) + i]
+        if low is None or low == high:
+            cut[c] = F.when(F.col(c).isNotNull(), 1)
+        else:
+            place = F.floor(F.lit(float(bins)) * (F.col(c) - F.lit(low)) / F.lit(high - low)) + 1
+            cut[c] = F.when(F.col(c).isNotNull(), F.least(place, F.lit(bins)))
+    pairs = [F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), cut[x].cast("int").alias("x_bin"), cut[y].cast("int").alias("y_bin"))
+             for i, x in enumerate(columns) for y in columns[i:]]
+    return (df.select(label, F.inline(F.array(*pairs))).where("x_bin is not null and y_bin is not null")
+            .groupBy(label, "x", "y", "x_bin", "y_bin").agg(F.count("*").alias("n")))

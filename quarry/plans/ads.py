@@ -7,18 +7,22 @@ ordered hold-out that measures extrapolation to the highest spends.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import ordered_split
 from quarry.operators.regression import (
-    fit_linear, fit_polynomial, residual_stats, simple_regressions)
+    PolynomialModel, fit_linear, fit_polynomial, residual_stats, simple_regressions)
 from quarry.operators.stats import correlation_matrix, describe
 from quarry.sources.tables import load_table
 
 TABLE = "ad_spend"
 CHANNELS = ["tv", "radio", "newspaper"]
 MEASURES = [*CHANNELS, "sales"]
+DEGREES = (1, 2, 3)
+TRAIN_FRACTION = 0.8
 
 
 def ad_spend_describe(spark: SparkSession, root: str) -> DataFrame:
@@ -60,25 +64,44 @@ def ad_residuals(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("sales") - F.col("predicted")).alias("residual")))
 
 
+def fitted_curves(spark: SparkSession, root: str, x: str, target: str, degrees: tuple[int, ...],
+                  train_fraction: float) -> tuple[DataFrame, list[PolynomialModel]]:
+    """Markets with both columns, split in the order of ``x`` and ``market_id``, and the polynomials of the first part."""
+    used = load_table(spark, root, TABLE).na.drop(subset=[x, target])
+    split = ordered_split(used, [x, "market_id"], train_fraction).persist()
+    train = split.filter(F.col("split") == "train")
+    return split, [fit_polynomial(train, x, target, degree) for degree in degrees]
+
+
 def compare_curve_fits(spark: SparkSession, root: str, x: str = "tv", target: str = "sales",
-                       degrees: tuple[int, ...] = (1, 2, 3),
-                       train_fraction: float = 0.8) -> DataFrame:
+                       degrees: tuple[int, ...] = DEGREES,
+                       train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Polynomial fits of sales in TV compared on train and ordered test rows.
 
     Rows sorted by ``x`` then ``market_id``; the first ``ceil(0.8 n)`` train.
     Statistics use each split's own mean; AIC uses k = degree + 1.
     """
-    used = load_table(spark, root, TABLE).na.drop(subset=[x, target])
-    split = ordered_split(used, [x, "market_id"], train_fraction).persist()
-    train = split.filter(F.col("split") == "train")
+    split, models = fitted_curves(spark, root, x, target, degrees, train_fraction)
     frames = []
-    for degree in degrees:
-        model = fit_polynomial(train, x, target, degree)
+    for model in models:
         stats = residual_stats(split, F.col(target), model.predict(), by=["split"],
-                               k=degree + 1)
-        frames.append(stats.select(F.lit(degree).alias("degree"), "split", "n", "rss",
+                               k=model.degree + 1)
+        frames.append(stats.select(F.lit(model.degree).alias("degree"), "split", "n", "rss",
                                    "rmse", "r2", "aic"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
+
+
+def ad_fitted_curves(spark: SparkSession, root: str, points: int = 100, margin: float = 5.0) -> DataFrame:
+    """Sales that each polynomial of :func:`compare_curve_fits` predicts on an even grid of TV spend.
+
+    The grid reaches ``margin`` beyond the smallest and largest spend.
+    """
+    split, models = fitted_curves(spark, root, "tv", "sales", DEGREES, TRAIN_FRACTION)
+    low, high = split.agg(F.min("tv"), F.max("tv")).first()
+    if low is None:
+        return spark.createDataFrame([], "degree int, point int, tv double, sales double")
+    step = (high - low + 2 * margin) / (points - 1)
+    grid = spark.range(1, points + 1).select(F.col("id").cast("int").alias("point"),
+                                             (F.lit(low - margin) + (F.col("id") - 1) * F.lit(step)).alias("tv"))
+    return reduce(DataFrame.unionByName, [
+        grid.select(F.lit(m.degree).alias("degree"), "point", "tv", m.predict().alias("sales")) for m in models])

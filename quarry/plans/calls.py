@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions.parsing import (
     clock_hour, hms_seconds, is_hms, is_yes, iso_week_label, month_label,
     normalized_flag, quarter_label, sunday_week)
+from quarry.operators.features import rescale
 from quarry.session import ensure_checkpoint_dir, state_dir
 from quarry.sources.tables import load_table
 
@@ -145,6 +146,19 @@ def call_hourly_report(spark: SparkSession, root: str) -> DataFrame:
     return _with_ratios(by_hour, F.col("_calls"), F.col("_calls")).drop("_calls")
 
 
+def call_hourly_chart(spark: SparkSession, root: str, low: float = 0.1, high: float = 0.3) -> DataFrame:
+    """Unanswered and unresolved ratios and the mean rating per hour, the rating rescaled to the ratios' range.
+
+    One row per hour and series: ``unanswered``, ``unresolved`` and ``scaled_satisfaction``.
+    """
+    ensure_checkpoint_dir(spark)
+    report = call_hourly_report(spark, root).checkpoint()
+    series = {"unanswered": F.col("unanswer_ratio"), "unresolved": F.col("unresolved_ratio"),
+              "scaled_satisfaction": rescale(report, "avg_satisfaction_rating", low, high)}
+    return report.select("hour", F.inline(F.array(
+        *[F.struct(F.lit(name).alias("series"), value.alias("value")) for name, value in series.items()])))
+
+
 def agent_top_hours(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """For each agent, the ``n`` hours of day with the most answered calls.
 
