@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from html import unescape
 from statistics import median
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,10 @@ EDGE_SHARE = 0.1
 # Lines from this length on are paragraphs; a full window holds paragraphs of median length.
 PARAGRAPH_CHARS = 80
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.I | re.S)
+TAG = re.compile(r"<(?:(!--)|[!?]|(/?)([a-z][^\s/>]*))", re.I)
+UNQUOTED = re.compile(r"[^'\">]*")
+# Elements whose content is not markup.
+RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in "script style noscript template svg textarea title".split()}
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike strong "
@@ -40,9 +42,52 @@ OTHER_TAGS = frozenset("aside button footer form iframe menu nav select".split()
 OTHER_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+    "replies responses search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 # Containers of these names have article elements of their own, such as one for each comment.
-LISTS = frozenset("comment comments disqus promo related replies".split())
+LISTS = frozenset("comment comments disqus promo related replies responses".split())
+
+
+class Tag(NamedTuple):
+    """A piece of markup: a tag, or a comment, declaration or raw element without a name."""
+
+    start: int
+    end: int
+    closing: bool = False
+    name: str = ""
+    attributes: str = ""
+
+
+def _tag_end(html: str, at: int) -> int:
+    """Where the tag whose attributes begin at ``at`` ends; quoted values may hold ``>``. -1 if it never ends."""
+    while (at := UNQUOTED.match(html, at).end()) < len(html) and html[at] != ">":
+        if (at := html.find(html[at], at + 1) + 1) == 0:
+            return -1
+    return at + 1 if at < len(html) else -1
+
+
+def find_tags(html: str) -> Iterator[Tag]:
+    """All markup of a page in one forward pass.
+
+    After a tag that quotes keep open to the end of the page, quotes count as
+    text; after the last ``>``, everything does. So no part is read again and again.
+    """
+    at, quotes = 0, True
+    while found := TAG.search(html, at):
+        name = (found[3] or "").lower()
+        if found[1]:
+            at = html.find("-->", found.end()) + 3
+            at = len(html) if at < 3 else at
+        else:
+            at = _tag_end(html, found.end()) if quotes and name else -1
+            if at < 0:
+                quotes = quotes and not name
+                at = html.find(">", found.end()) + 1
+            if not at:
+                return
+        if name in RAW and not found[2]:
+            close = RAW[name].search(html, at)
+            at, name = close.end() if close else len(html), ""
+        yield Tag(found.start(), at, bool(found[2]), name, html[found.end():at - 1] if name else "")
 
 
 def _names(attributes: str) -> tuple[set[str], set[str]]:
@@ -51,7 +96,7 @@ def _names(attributes: str) -> tuple[set[str], set[str]]:
     return {w for v in values for w in v.split()}, {w for v in values for w in re.split(r"[^a-z]+", v)}
 
 
-def _skipped_containers(html: str, tokens: list[re.Match[str]]) -> set[int]:
+def _skipped_containers(html: str, tokens: list[Tag]) -> set[int]:
     """Places in ``tokens`` of the containers without article text.
 
     A container whose tag or name says so may still be the frame of the whole
@@ -72,17 +117,17 @@ def _skipped_containers(html: str, tokens: list[re.Match[str]]) -> set[int]:
         return tag
 
     for place, token in enumerate(tokens):
-        size += len(html[at:token.start()].strip())
-        at = token.end()
-        tag = (token[3] or "").lower()
+        size += len(html[at:token.start].strip())
+        at = token.end
+        tag = token.name
         if tag not in CONTAINERS:
             continue
-        if token[2]:
+        if token.closing:
             if any(entry[0] == tag for entry in open_tags):
                 while close() != tag:
                     pass
-        elif not token[4].endswith("/"):
-            whole, parts = _names(token[4])
+        elif not token.attributes.endswith("/"):
+            whole, parts = _names(token.attributes)
             named = tag not in ("html", "body", "article", "main") and not parts.isdisjoint(OTHER_NAMES)
             other = tag in OTHER_TAGS or (tag == "header" and not inside)
             weak = not (other and tag != "form") and whole.isdisjoint(OTHER_NAMES)
@@ -109,13 +154,13 @@ def text_lines(html: str) -> list[tuple[str, int]]:
             lines.append((text, article))
         parts.clear()
 
-    tokens = list(TOKEN.finditer(html))
+    tokens = list(find_tags(html))
     others = _skipped_containers(html, tokens)
     for place, token in enumerate(tokens):
         if not skipped:
-            parts.append(html[at:token.start()])
-        at = token.end()
-        tag = (token[3] or "").lower()
+            parts.append(html[at:token.start])
+        at = token.end
+        tag = token.name
         if not tag or tag in INLINE:
             if tag == "br":
                 parts.append(" ")
@@ -123,12 +168,12 @@ def text_lines(html: str) -> list[tuple[str, int]]:
         end_line()
         if tag not in CONTAINERS:
             continue
-        if token[2]:
+        if token.closing:
             if any(name == tag for name, _, _ in open_tags):
                 while open_tags.pop()[0] != tag:
                     pass
                 _, skipped, article = open_tags[-1] if open_tags else ("", False, 0)
-        elif not token[4].endswith("/"):
+        elif not token.attributes.endswith("/"):
             skipped = skipped or place in others
             if tag in ARTICLES and not article:
                 articles += 1
@@ -144,8 +189,9 @@ def main_text(html: str | None) -> str:
     """The lines between the surge and the dive around the fullest window, joined by blank lines.
 
     The points move on over thin lines if the full ones behind them outweigh
-    them. Inside an article element they move out to its edges, so that short
-    first and last paragraphs stay.
+    them. Where the fullest window lies in an article element, they move out to
+    the edges of all such elements, so that short paragraphs and further
+    articles stay.
     """
     lines = text_lines(html or "")
     if not lines:
@@ -153,8 +199,8 @@ def main_text(html: str | None) -> str:
     sizes = [len(text) for text, _ in lines]
     sums = [sum(sizes[max(0, i - WINDOW // 2):i + WINDOW // 2 + 1]) for i in range(len(lines))]
     peak = max(range(len(lines)), key=lambda i: (lines[i][1] > 0, sums[i]))
-    if article := lines[peak][1]:
-        return "\n\n".join(text for text, number in lines if number == article)
+    if lines[peak][1]:
+        return "\n\n".join(text for text, article in lines if article)
     full = WINDOW * median([size for size in sizes if size >= PARAGRAPH_CHARS] or sizes)
     least = EDGE_SHARE * min(sums[peak], full)
 

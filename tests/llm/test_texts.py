@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pyarrow as pa
 
@@ -103,6 +104,23 @@ def test_frames_named_after_their_surroundings_keep_the_article():
         assert main_text(page) == text
 
 
+def test_unclosed_tags_cost_no_more_than_their_length():
+    for piece in ("if a <b and c ", '<b ">" ', "<script ", "<! ", "<b ' "):
+        seconds = []
+        for copies in (20_000, 80_000):
+            start = time.process_time()
+            main_text("<p>" + piece * copies)
+            seconds.append(time.process_time() - start)
+        assert seconds[1] < 12 * seconds[0] + 0.2
+    assert main_text("<p>if a <b and c") == "if a <b and c"
+
+
+def test_all_articles_stay_and_responses_go():
+    page = "<main><article><p>One.</p></article><article><h2>Two</h2><p>More.</p></article></main><section id=responses><p>No!</p></section>"
+    assert main_text(page) == "One.\n\nTwo\n\nMore."
+    assert main_text(page.replace("</main>", "").replace("</section>", "</section></main>")) == "One.\n\nTwo\n\nMore."
+
+
 def test_text_goes_on_after_thin_lines():
     """A made-up page without an article element: one very long paragraph, a list, and more paragraphs."""
     blocks = ["long " * 1200, *["point " * 25] * 4, *["Full text. " * 40] * 6, *["Short item"] * 4, *["More text. " * 40] * 6]
