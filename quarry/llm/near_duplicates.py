@@ -142,8 +142,8 @@ def _tile_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
                 ["a", "b"])
 
 
-def _tiles(classes: DataFrame, percent: int) -> DataFrame:
-    """(tile, key): every two classes that share a band and could be similar by size meet in a tile."""
+def _shared_bands(classes: DataFrame) -> DataFrame:
+    """(key, n_shingles, band, members) for each band that several classes share."""
     # Both uses below read one shuffle of these rows, which needs the same columns in both.
     rows = classes.select("key", "n_shingles", F.explode("bands").alias("band")).repartition("band")
     groups = (rows.groupBy("band").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("key")).alias("mix"),
@@ -151,24 +151,62 @@ def _tiles(classes: DataFrame, percent: int) -> DataFrame:
               .where("members > 1"))
     # Bands that hold the same classes would compare the same pairs: one of them is enough.
     groups = groups.groupBy("members", "mix", "mix2", "size").agg(F.min("band").alias("band")).select("band", "members")
-    rows = rows.join(groups, "band")
-    small = rows.where(F.col("members") <= 2 * BLOCK).select(F.xxhash64("band").alias("tile"), "key")
-    # A large group is cut by size, in steps of the threshold, so only equal or adjacent steps can hold links; a step
-    # is cut into blocks by hash, and every two blocks meet.
+    return rows.join(groups, "band")
+
+
+def _first_tiles(shared: DataFrame) -> DataFrame:
+    """(tile, key): small groups whole, large ones in blocks that all hold one class of the group, its pivot.
+
+    Near copies mostly link to their pivot or to a neighbour in their block, so a
+    large group costs in proportion to its classes.
+    """
+    blocks = F.when(F.col("members") <= 2 * BLOCK, 1).otherwise(F.ceil(F.col("members") / BLOCK)).cast("int")
+    rows = shared.withColumn("blocks", blocks)
+    pivots = (rows.where("blocks > 1").groupBy("band", "blocks").agg(F.min("key").alias("key"))
+              .select("band", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    rows = rows.select("band", "key", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block"))
+    return rows.unionByName(pivots).select(F.xxhash64("band", "block").alias("tile"), "key").distinct()
+
+
+def _second_tiles(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """(tile, key): classes of large groups meet all that earlier links did not connect them with.
+
+    Classes of a group's most frequent component need not meet each other. The
+    others meet everything of a size that could be similar: a group is cut by
+    size, in steps of the threshold, so only equal or adjacent steps can hold
+    links; a step is cut into blocks by hash, and blocks meet in pairs.
+    """
     step = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
-    large = rows.where(F.col("members") > 2 * BLOCK).withColumn("step", step)
-    blocks = (large.groupBy("band", "step").agg(F.count("*").alias("held"))
-              .select("band", "step", F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks")))
+    large = (shared.where(F.col("members") > 2 * BLOCK).join(labels.withColumnRenamed("node", "key"), "key", "left")
+             .select("band", "key", step.alias("step"), F.coalesce("label", "key").alias("component")))
+    most = (large.groupBy("band", "component").agg(F.count("*").alias("held")).groupBy("band")
+            .agg(F.max_by("component", F.struct("held", "component")).alias("most")))
+    large = large.join(most, "band").withColumn("linked", F.col("component") == F.col("most")).drop("component", "most")
+    blocks = (large.groupBy("band", "step", "linked").agg(F.count("*").alias("held"))
+              .select("band", "step", "linked", F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks")))
     near = (blocks.select("band", F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1)).alias("step"),
-                          F.struct(F.col("step").alias("step"), "blocks").alias("other"))
+                          F.struct("step", "linked", "blocks").alias("other"))
             .groupBy("band", "step").agg(F.collect_list("other").alias("others")))
-    own = F.struct("step", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block"))
-    other = F.explode(F.flatten(F.transform("others", lambda o: F.transform(
-        F.sequence(F.lit(0), o["blocks"] - 1), lambda i: F.struct(o["step"].alias("step"), i.alias("block"))))))
-    large = (large.join(blocks, ["band", "step"]).join(near, ["band", "step"])
-             .select("band", "key", own.alias("own"), other.alias("other"))
-             .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "key"))
-    return small.unionByName(large)
+    own = F.struct("step", "linked", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block"))
+    open_others = F.filter("others", lambda o: ~(o["linked"] & F.col("linked")))
+    other = F.explode(F.flatten(F.transform(open_others, lambda o: F.transform(
+        F.sequence(F.lit(0), o["blocks"] - 1), lambda i: F.struct(o["step"].alias("step"), o["linked"].alias("linked"), i.alias("block"))))))
+    return (large.join(blocks, ["band", "step", "linked"]).join(near, ["band", "step"])
+            .select("band", "key", own.alias("own"), other.alias("other"))
+            .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "key").distinct())
+
+
+def _links(texts: DataFrame, classes: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between the classes that meet in a tile."""
+    # One document of each class that has company brings the class's set.
+    # A hashed filter of fixed size picks them, so no text is shuffled; a few others pass and meet no tile.
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("place")
+    wanted = classes.join(tiles, "key", "left_semi").select(F.col("least_id").alias("id")).select(place)
+    marked = texts.sparkSession.sparkContext.broadcast(_marked_places(wanted))
+    sets = (texts.select("text", place).mapInArrow(lambda b: _class_sets(b, words, marked.value), "key binary, members binary")
+            .where("key is not null").dropDuplicates(["key"]))
+    return (tiles.join(sets, "key").repartition("tile").sortWithinPartitions("tile")
+            .mapInArrow(lambda b: _tile_links(b, percent), "a binary, b binary"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -189,17 +227,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                               f"id {id_type}, n_shingles long, key binary, bands array<long>").checkpoint()
     classes = (signed.where("key is not null").groupBy("key")
                .agg(F.min("id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
-    tiles = _tiles(classes, percent).distinct().checkpoint()
-    # One document of each class that has company brings the class's set.
-    # A hashed filter of fixed size picks them, so no text is shuffled; a few others pass and meet no tile.
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("place")
-    wanted = classes.join(tiles, "key", "left_semi").select(F.col("least_id").alias("id")).select(place)
-    marked = spark.sparkContext.broadcast(_marked_places(wanted))
-    sets = (texts.select("text", place).mapInArrow(lambda b: _class_sets(b, words, marked.value), "key binary, members binary")
-            .where("key is not null").dropDuplicates(["key"]))
-    links = (tiles.join(sets, "key").repartition("tile").sortWithinPartitions("tile")
-             .mapInArrow(lambda b: _tile_links(b, percent), "a binary, b binary"))
+    shared = _shared_bands(classes).checkpoint()
+    links = _links(texts, classes, _first_tiles(shared).checkpoint(), words, percent).checkpoint()
     labels = component_labels(links)
+    left = _second_tiles(shared, labels, percent).checkpoint()
+    if not left.isEmpty():
+        labels = component_labels(links.unionByName(_links(texts, classes, left, words, percent)))
     groups = (classes.select("key", "least_id").join(labels.withColumnRenamed("node", "key"), "key")
               .select("key", "label", "least_id"))
     heads = groups.groupBy("label").agg(F.min("least_id").alias("component"))
