@@ -155,45 +155,49 @@ def _shared_bands(classes: DataFrame) -> DataFrame:
 
 
 def _first_tiles(shared: DataFrame) -> DataFrame:
-    """(tile, key): small groups whole, large ones in blocks that all hold one class of the group, its pivot.
+    """(tile, key): small groups whole, and each class of large groups in one block of its largest group.
 
-    Near copies mostly link to their pivot or to a neighbour in their block, so a
-    large group costs in proportion to its classes.
+    All blocks of a group hold its pivot, one of its classes. Near copies mostly
+    link to the pivot or to a neighbour in their block, so a large group costs in
+    proportion to its classes.
     """
-    blocks = F.when(F.col("members") <= 2 * BLOCK, 1).otherwise(F.ceil(F.col("members") / BLOCK)).cast("int")
-    rows = shared.withColumn("blocks", blocks)
-    pivots = (rows.where("blocks > 1").groupBy("band", "blocks").agg(F.min("key").alias("key"))
+    small = shared.where(F.col("members") <= 2 * BLOCK).select(F.xxhash64("band").alias("tile"), "key")
+    large = (shared.where(F.col("members") > 2 * BLOCK).groupBy("key").agg(F.max(F.struct("members", "band")).alias("group"))
+             .select("key", "group.band", F.ceil(F.col("group.members") / BLOCK).cast("int").alias("blocks")))
+    pivots = (large.groupBy("band", "blocks").agg(F.min("key").alias("key"))
               .select("band", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-    rows = rows.select("band", "key", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block"))
-    return rows.unionByName(pivots).select(F.xxhash64("band", "block").alias("tile"), "key").distinct()
+    large = large.select("band", "key", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block")).unionByName(pivots)
+    return small.unionByName(large.select(F.xxhash64("band", "block").alias("tile"), "key")).distinct()
 
 
 def _second_tiles(shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """(tile, key): classes of large groups meet all that earlier links did not connect them with.
 
-    Classes of a group's most frequent component need not meet each other. The
-    others meet everything of a size that could be similar: a group is cut by
-    size, in steps of the threshold, so only equal or adjacent steps can hold
-    links; a step is cut into blocks by hash, and blocks meet in pairs.
+    Groups with the same most frequent component are taken together, as they
+    hold much the same classes. Those of that component need not meet each
+    other. The others meet everything of a size that could be similar: a group is
+    cut by size, in steps of the threshold, so only equal or adjacent steps can
+    hold links; a step is cut into blocks by hash, and blocks meet in pairs.
     """
     step = F.floor(F.log("n_shingles") / math.log(100 / percent) + 1e-9)
     large = (shared.where(F.col("members") > 2 * BLOCK).join(labels.withColumnRenamed("node", "key"), "key", "left")
              .select("band", "key", step.alias("step"), F.coalesce("label", "key").alias("component")))
     most = (large.groupBy("band", "component").agg(F.count("*").alias("held")).groupBy("band")
             .agg(F.max_by("component", F.struct("held", "component")).alias("most")))
-    large = large.join(most, "band").withColumn("linked", F.col("component") == F.col("most")).drop("component", "most")
-    blocks = (large.groupBy("band", "step", "linked").agg(F.count("*").alias("held"))
-              .select("band", "step", "linked", F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks")))
-    near = (blocks.select("band", F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1)).alias("step"),
+    large = (large.join(most, "band").select(F.col("most").alias("group"), "key", "step", (F.col("component") == F.col("most")).alias("linked"))
+             .distinct())
+    blocks = (large.groupBy("group", "step", "linked").agg(F.count("*").alias("held"))
+              .select("group", "step", "linked", F.ceil(F.col("held") / BLOCK).cast("int").alias("blocks")))
+    near = (blocks.select("group", F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1)).alias("step"),
                           F.struct("step", "linked", "blocks").alias("other"))
-            .groupBy("band", "step").agg(F.collect_list("other").alias("others")))
+            .groupBy("group", "step").agg(F.collect_list("other").alias("others")))
     own = F.struct("step", "linked", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("block"))
     open_others = F.filter("others", lambda o: ~(o["linked"] & F.col("linked")))
     other = F.explode(F.flatten(F.transform(open_others, lambda o: F.transform(
         F.sequence(F.lit(0), o["blocks"] - 1), lambda i: F.struct(o["step"].alias("step"), o["linked"].alias("linked"), i.alias("block"))))))
-    return (large.join(blocks, ["band", "step", "linked"]).join(near, ["band", "step"])
-            .select("band", "key", own.alias("own"), other.alias("other"))
-            .select(F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "key").distinct())
+    return (large.join(blocks, ["group", "step", "linked"]).join(near, ["group", "step"])
+            .select("group", "key", own.alias("own"), other.alias("other"))
+            .select(F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "key").distinct())
 
 
 def _links(texts: DataFrame, classes: DataFrame, tiles: DataFrame, words: int, percent: int) -> DataFrame:
