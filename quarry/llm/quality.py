@@ -3,9 +3,9 @@
 Fixed rules reject very short and self-repeating texts. The rest are judged
 against their own language and source: a minimum-covariance-determinant estimate
 describes the densest three quarters of each group's statistics, and documents
-too far from it by Mahalanobis distance are rejected. Small groups are estimated
-with others of their language; small languages share their spread, but each keeps
-its own centre. All of it is Spark SQL.
+too far from it by Mahalanobis distance are rejected. Every group's estimate is
+drawn towards that of its language, and every language's towards the corpus, the
+less the more documents it has. All of it is Spark SQL.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import broadcast_if_small
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import load_table
 
@@ -23,8 +24,8 @@ MAX_REPEAT_PERCENT = 20
 
 # Share of a group that the estimate describes.
 CORE_SHARE = 0.75
-# Groups with fewer documents are estimated with others.
-MIN_GROUP = 100
+# The estimate that a group or language is drawn to weighs as much as this many documents.
+PRIOR_DOCUMENTS = 10.0
 # Squared distance, in units where the median of a clean group is that of a chi-squared variable.
 MAX_DISTANCE = 40.0
 CHI_SQUARED_MEDIAN = 2.366
@@ -101,20 +102,43 @@ def _determinant() -> Column:
             + c[0, 2] * (c[0, 1] * c[1, 2] - c[1, 1] * c[0, 2]))
 
 
-def robust_distances(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with ``distance``: squared distance of STATISTICS from each group's densest core.
+def _drawn(own: Column, other: Column, n: Column) -> Column:
+    return (n * own + PRIOR_DOCUMENTS * other) / (n + PRIOR_DOCUMENTS)
+
+
+def _steadied(estimate: DataFrame) -> DataFrame:
+    """(lang, source, n, estimate): means and covariances drawn towards the language's, and those towards the corpus's.
+
+    A wider estimate is the average of the narrower ones by their documents.
+    """
+    parts = estimate.schema["estimate"].dataType.names
+    average = [(F.sum(F.col("n") * F.col(f"estimate.{c}")) / F.sum("n")).alias(c) for c in parts]
+    corpus = estimate.agg(*average).first()
+    languages = (estimate.groupBy("lang").agg(*average, F.sum("n").alias("held"))
+                 .select("lang", F.struct(*[_drawn(F.col(c), F.lit(corpus[c]), F.col("held")).alias(c) for c in parts]).alias("wider")))
+    drawn = F.struct(*[_drawn(F.col(f"estimate.{c}"), F.col(f"wider.{c}"), F.col("n")).alias(c) for c in parts])
+    return estimate.join(broadcast_if_small(languages), "lang").select("lang", "source", "n", drawn.alias("estimate"))
+
+
+def robust_distances(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``distance``: squared distance of STATISTICS from the core of their language and source.
 
     Starts from medians and median deviations, then alternates between the
     covariance of the closest CORE_SHARE of each group and the distances it
     gives. Each step lowers the determinant, so the loop ends when no group's
-    falls any more. Groups are summed before they are shuffled.
+    falls any more. Groups are summed before they are shuffled, and their
+    estimates are broadcast while they are few.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    centres = rows.groupBy(*keys).agg(F.struct(*[F.percentile_approx(c, 0.5).alias(c) for c in STATISTICS]).alias("middle"))
-    rows = rows.join(centres, keys)
-    spread = rows.groupBy(*keys).agg(F.struct(*[
-        F.percentile_approx(F.abs(F.col(c) - F.col(f"middle.{c}")), 0.5).alias(c) for c in STATISTICS]).alias("spread"))
-    rows = rows.join(spread, keys).withColumn("distance", sum(
+    keys = ["lang", "source"]
+
+    def with_groups(groups: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(groups.checkpoint()), keys)
+
+    rows = with_groups(rows.groupBy(*keys).agg(F.struct(*[F.percentile_approx(c, 0.5).alias(c) for c in STATISTICS]).alias("middle")))
+    rows = with_groups(rows.groupBy(*keys).agg(F.struct(*[
+        F.percentile_approx(F.abs(F.col(c) - F.col(f"middle.{c}")), 0.5).alias(c) for c in STATISTICS]).alias("spread")))
+    rows = rows.withColumn("distance", sum(
         (F.pow((F.col(c) - F.col(f"middle.{c}")) / (F.col(f"spread.{c}") + MIN_DEVIATION), 2) for c in STATISTICS), F.lit(0.0)))
     rows = rows.drop("middle", "spread").checkpoint()
     before = None
@@ -122,41 +146,23 @@ def robust_distances(rows: DataFrame, keys: list[str]) -> DataFrame:
         limit = rows.groupBy(*keys).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
         numbers = range(len(STATISTICS))
         floor = MIN_DEVIATION ** 2
-        estimate = rows.join(limit, keys).where("distance <= limit").groupBy(*keys).agg(F.struct(
+        estimate = with_groups(limit).where("distance <= limit").groupBy(*keys).agg(F.count("*").alias("n"), F.struct(
             *[F.avg(STATISTICS[i]).alias(f"m{i}") for i in numbers],
             *[(F.covar_pop(STATISTICS[i], STATISTICS[j]) + F.lit(floor if i == j else 0.0)).alias(f"c{i}{j}")
               for i in numbers for j in numbers if i <= j]).alias("estimate"))
         estimate = estimate.withColumn("size", F.log(_determinant())).checkpoint()
-        rows = rows.drop("distance").join(estimate.drop("size"), keys).withColumn("distance", _distance("estimate"))
-        rows = rows.drop("estimate").checkpoint()
-        if before is not None:
-            old = before.select(*keys, F.col("size").alias("old"))
-            if estimate.join(old, keys).where(F.col("old") - F.col("size") > SETTLED).isEmpty():
-                break
+        settled = before is not None and estimate.join(before.select(*keys, F.col("size").alias("old")), keys).where(
+            F.col("old") - F.col("size") > SETTLED).isEmpty()
+        lines = _steadied(estimate) if settled else estimate.drop("n", "size")
+        rows = rows.drop("distance")
+        rows = with_groups(lines).withColumn("distance", _distance("estimate")).drop("estimate").checkpoint()
+        if settled:
+            break
         before = estimate
-    middle = rows.groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"))
-    scale = F.greatest(F.lit(1.0), F.col("middle") / CHI_SQUARED_MEDIAN)
-    return rows.join(middle, keys).withColumn("distance", F.col("distance") / scale).drop("middle")
-
-
-def _comparable_groups(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``lang`` and ``source`` of the group that each is judged in, "*" for several.
-
-    Sources with fewer than MIN_GROUP documents form one group per language.
-    Where that is still too small, the statistics become distances from the
-    language's medians, so that languages share a spread but no centre.
-    """
-    sizes = rows.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    small = sizes.where(F.col("n") < MIN_GROUP)
-    pools = small.groupBy("lang").agg((F.sum("n") >= MIN_GROUP).alias("enough"))
-    pools = small.join(pools, "lang").select("lang", "source", "enough")
-    middles = (rows.join(pools.where(~F.col("enough")), ["lang", "source"]).groupBy("lang")
-               .agg(F.struct(*[F.percentile_approx(c, 0.5).alias(c) for c in STATISTICS]).alias("middle")))
-    pools = pools.join(middles.withColumn("enough", F.lit(False)), ["lang", "enough"], "left")
-    return rows.join(pools, ["lang", "source"], "left").withColumns({
-        "lang": F.when(~F.col("enough"), "*").otherwise(F.col("lang")),
-        "source": F.when(F.col("enough").isNotNull(), "*").otherwise(F.col("source")),
-        **{c: F.col(c) - F.coalesce(F.col(f"middle.{c}"), F.lit(0.0)) for c in STATISTICS}}).drop("enough", "middle")
+    # Groups with long tails are measured by their own median, the more so the more documents they have.
+    rows = with_groups(rows.groupBy(*keys).agg(F.percentile_approx("distance", 0.5, 1000).alias("middle")))
+    scale = F.pow(F.greatest(F.lit(1.0), F.col("middle") / CHI_SQUARED_MEDIAN), F.col("n") / (F.col("n") + PRIOR_DOCUMENTS))
+    return rows.withColumn("distance", F.col("distance") / scale).drop("middle", "n")
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -182,7 +188,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "word_length": F.log((F.col("word_chars") + 50) / (F.col("n_words") + 10)),
         "capital_rate": F.log((F.col("n_capitals") + 5) / (F.col("n_capitals") + F.col("n_small") + 200))}).checkpoint()
     passed = rows.where(~F.col("base_failed"))
-    judged = robust_distances(_comparable_groups(passed), ["lang", "source"]).withColumn("kept", F.col("distance") <= MAX_DISTANCE)
+    judged = robust_distances(passed).withColumn("kept", F.col("distance") <= MAX_DISTANCE)
     rest = rows.where("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     return judged.unionByName(rest).select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -55,8 +55,12 @@ def test_small_languages_are_judged_by_their_own_centre(spark):
     rows += [(text(latin, draw.randrange(50, 900), True), "de", f"s{i % 3}") for i in range(90)]
     rows += [(text(arabic, draw.randrange(50, 3000), False), "ar", f"s{i % 3}") for i in range(20)]
     junk = [(" ".join(f"#*$%{w}|<>" for w in text(letters, 90, False).split()), lang, "s1") for letters, lang in ((latin, "de"), (arabic, "ar"))]
+    # Nothing of its kind stands beside a text that is alone in its source or language.
+    junk += [(junk[0][0], "en", "new"), (junk[0][0], "xx", "new")]
+    rows += [(text(latin, 300, True), "en", "other"), (text(latin, 300, True), "yy", "other"), (text(arabic, 2000, False), "zz", "a")]
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows + junk)], "doc_id long, text string, lang string, source string")
-    assert {r.doc_id for r in judge_documents(docs).collect() if not r.kept} == {len(rows), len(rows) + 1}
+    assert {r.doc_id for r in judge_documents(docs).collect() if not r.kept} == set(range(len(rows), len(rows + junk)))
+    assert judge_documents(docs.limit(0)).count() == 0
 
 
 def test_benchmark_passages_equal_plain_search(spark):
