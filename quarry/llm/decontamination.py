@@ -22,7 +22,7 @@ from quarry.sources.tables import load_table
 WINDOW_WORDS = 10
 
 # Benchmark text that one pass searches for; more text takes more passes.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 4 << 20
 
 # Every 8th symbol of a shard keeps its position.
 SAMPLE_EVERY = 8
