@@ -104,8 +104,10 @@ def topic_model(counts: DataFrame, id_col: str, k: int = 5, top: int = 10,
         F.flatten(F.collect_list(F.array_repeat("term", F.col("n").cast("int")))).alias("terms"))
     n_terms = max(1, counts.select("term").distinct().count())
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=1.0, vocabSize=n_terms).fit(docs)
-    vectors = vectorizer.transform(docs).select("features")
+    # The fit reads all vectors in every round, so they are spread over all cores first.
+    vectors = vectorizer.transform(docs).select("features").repartition(docs.sparkSession.sparkContext.defaultParallelism).persist()
     model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0).fit(vectors)
+    vectors.unpersist()
     topics = model.describeTopics(top)
     vocab = counts.sparkSession.createDataFrame(
         list(enumerate(vectorizer.vocabulary)), "term_index int, term string")
