@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.parsing import month_number
+from quarry.functions.parsing import MONTH_NAMES, month_number
 from quarry.operators.interpolation import fill_gaps
 from quarry.operators.ordering import stratified_split
 from quarry.operators.stats import box_stats, lower_quantiles, profile_columns
@@ -192,3 +192,26 @@ def booking_rate_interpolation(spark: SparkSession, root: str) -> DataFrame:
     series = months.join(knots, ["hotel", "month_index"], "left")
     filled = fill_gaps(series, ["hotel"], "month_index", "adr")
     return filled.select("hotel", F.col("month_index").cast("int"), "adr")
+
+
+def arrival_date() -> Column:
+    """Arrival as a date; null when year, full month name and day name no calendar date."""
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.lower(F.trim("arrival_date_month")))
+    return F.format_string("%04d-%02d-%02d", "arrival_date_year", month, "arrival_date_day_of_month").try_cast("date")
+
+
+def booking_nightly_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Rooms, guests and revenue per hotel and night, each kept booking spread over its stay.
+
+    Bookings with the same hotel, arrival and length are added up first, so only
+    their sums are repeated for each night.
+    """
+    kept = load_table(spark, root, TABLE).where("is_canceled = 0").select(
+        "hotel", "adr", arrival_date().alias("arrival"), (F.col("stays_in_weekend_nights") + F.col("stays_in_week_nights")).alias("nights"),
+        sum((F.coalesce(F.col(c), F.lit(0)) for c in ("adults", "children", "babies")), F.lit(0)).alias("guests"))
+    stays = (kept.where("arrival is not null and nights > 0").groupBy("hotel", "arrival", "nights")
+             .agg(F.count("*").alias("rooms"), F.sum("guests").alias("guests"), F.sum("adr").alias("revenue")))
+    nights = F.sequence("arrival", F.date_add("arrival", F.col("nights") - 1))
+    return (stays.select("hotel", F.explode(nights).alias("night"), "rooms", "guests", "revenue").groupBy("hotel", "night")
+            .agg(*[F.sum(c).alias(c) for c in ("rooms", "guests", "revenue")])
+            .withColumn("avg_rate", F.col("revenue") / F.col("rooms")))

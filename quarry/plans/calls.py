@@ -282,3 +282,36 @@ def call_ingest_validation(spark: SparkSession, root: str, output: str | None =
     checked.filter(F.col("reason").isNull()).drop("reason").write.parquet(f"{output}/calls")
     checked.filter(F.col("reason").isNotNull()).write.parquet(f"{output}/quarantine")
     return checked.select(*VALIDATION_COLUMNS)
+
+
+def calls_in_progress(calls: DataFrame) -> DataFrame:
+    """Most calls at one moment and the mean load, per date and hour in which any call runs.
+
+    ``calls`` has ``call_date``, ``start_s`` (second of that day) and ``talk_s``. A
+    call is cut at full hours, and starts and ends are counted per second before
+    they are put in order, so an hour never sorts more than 3,601 rows.
+    """
+    hours = F.sequence(F.floor(F.col("start_s") / 3600), F.floor((F.col("start_s") + F.col("talk_s") - 1) / 3600))
+    pieces = calls.where("talk_s > 0").select("call_date", "start_s", "talk_s", F.explode(hours).alias("h")).select(
+        F.date_add("call_date", F.floor(F.col("h") / 24).cast("int")).alias("day"), (F.col("h") % 24).cast("int").alias("hour"),
+        F.greatest(F.col("start_s") - F.col("h") * 3600, F.lit(0)).alias("begin"),
+        F.least(F.col("start_s") + F.col("talk_s") - F.col("h") * 3600, F.lit(3600)).alias("end"))
+    changes = F.array(F.struct(F.col("begin").alias("second"), F.lit(1).alias("change"), (F.col("end") - F.col("begin")).alias("load")),
+                      F.struct(F.col("end").alias("second"), F.lit(-1).alias("change"), F.lit(0).alias("load")))
+    per_second = pieces.select("day", "hour", F.inline(changes)).groupBy("day", "hour", "second").agg(
+        F.sum("change").alias("change"), F.sum("load").alias("load"))
+    so_far = Window.partitionBy("day", "hour").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    return (per_second.withColumn("running", F.sum("change").over(so_far)).groupBy("day", "hour")
+            .agg(F.max("running").alias("peak"), (F.sum("load") / 3600).alias("mean_load")))
+
+
+def call_staffing_load(spark: SparkSession, root: str) -> DataFrame:
+    """How many agents each hour needs: answered calls in progress at the same time.
+
+    Calls without a valid time or duration are left out; a call that ends at the
+    second another one starts does not overlap it.
+    """
+    raw = load_table(spark, root, TABLE).where(is_yes("answered"))
+    timed = raw.select("call_id", "call_date", hms_seconds("call_time", clock=True).alias("start_s"),
+                       hms_seconds("avg_talk_duration").alias("talk_s"))
+    return calls_in_progress(timed.where("start_s is not null and talk_s is not null").distinct())

@@ -171,3 +171,30 @@ def case_reporting_delays(spark: SparkSession, root: str) -> DataFrame:
     stages = F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("days")) for stage in DELAYS])
     return (per_case.select("region_res", F.inline(stages)).where("days is not null").groupBy("region_res", "stage")
             .agg(F.count("*").alias("cases"), F.avg("days").alias("mean_days"), F.max("days").alias("max_days")))
+
+
+CURVE_DAYS = ("2020-01-01", "2022-12-31")
+CURVE_EVENTS = {"cases": "date_rep_conf", "recoveries": "date_recover", "deaths": "date_died"}
+
+
+def case_daily_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Epidemic curve per region: new cases, recoveries and deaths on each day of 2020 to 2022.
+
+    A case counts once per region and kind of event, on its earliest date in these
+    years, so delivering a file again changes nothing. Days without events are
+    there too; the seven-day mean takes days before the first as 0.
+    """
+    first, last = (F.lit(d).cast("date") for d in CURVE_DAYS)
+    per_case = load_table(spark, root, TABLE).groupBy("region_res", "case_code").agg(
+        *[F.min(F.when(F.col(c).between(first, last), F.col(c))).alias(name) for name, c in CURVE_EVENTS.items()])
+    events = F.array(*[F.struct(F.col(name).alias("day"), *[F.lit(int(name == other)).alias(other) for other in CURVE_EVENTS])
+                       for name in CURVE_EVENTS])
+    daily = (per_case.select("region_res", F.inline(events)).where("day is not null")
+             .groupBy("region_res", "day").agg(*[F.sum(name).alias(name) for name in CURVE_EVENTS]))
+    days = daily.select("region_res").distinct().select("region_res", F.explode(F.sequence(first, last)).alias("day"))
+    # One row per region and day from here on: 1,096 rows a region.
+    curve = days.join(daily, ["region_res", "day"], "left").na.fill(0, list(CURVE_EVENTS))
+    so_far = Window.partitionBy("region_res").orderBy("day")
+    return curve.select("region_res", "day", *CURVE_EVENTS,
+                        (F.sum("cases").over(so_far.rowsBetween(-6, 0)) / 7).alias("cases_7day"),
+                        F.sum("cases").over(so_far.rowsBetween(Window.unboundedPreceding, 0)).alias("total_cases"))

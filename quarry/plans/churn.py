@@ -10,6 +10,7 @@ training rows only.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -25,8 +26,8 @@ from quarry.operators.features import (
     fit_preprocessor, select_by_correlation, target_correlations)
 from quarry.operators.metrics import accuracy_kappa, binary_metrics, confusion_counts
 from quarry.operators.neighbours import nearest_neighbours, silhouettes
-from quarry.operators.ordering import hash_positions, stratified_folds, stratified_split
-from quarry.session import state_dir
+from quarry.operators.ordering import hash_positions, latest_per_key, number_rows, stratified_folds, stratified_split
+from quarry.session import ensure_checkpoint_dir, state_dir
 from quarry.sources.tables import load_table
 
 TABLE = "subscribers"
@@ -309,3 +310,38 @@ def churn_cross_validated_smote(spark: SparkSession, root: str, folds: int = 10,
     return spark.createDataFrame(
         sorted(rows), "repeat int, fold int, train_rows long, synthetic_rows long, "
                       "test_rows long, accuracy double, kappa double")
+
+
+def churn_risk_scores(spark: SparkSession, root: str, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Every subscriber's risk of leaving, from a logistic model that never saw the subscriber.
+
+    Features are fitted and selected anew on the other folds, so nothing of a
+    subscriber reaches its own model. ``rank`` 1 has the highest risk, ``decile``
+    cuts the ranking into tenths, and ``lift`` compares the churners in a tenth
+    with those among all. A subscriber stored more than once counts once.
+    """
+    ensure_checkpoint_dir(spark)
+    one_each = latest_per_key(churn_frame(spark, root), ["customer_id"], [])
+    data = stratified_folds(one_each, "customer_id", "target", folds, seed).checkpoint()
+
+    def score(fold: int) -> DataFrame:
+        train, held_out = data.where(F.col("fold") != fold), data.where(F.col("fold") == fold)
+        own = ["customer_id", "target"]
+        prep, _, kept = fit_features(train)
+        rate, rows = train.agg(F.avg("target"), F.count("*")).first()
+        if not kept or rate in (None, 0.0, 1.0):
+            # Nothing tells subscribers apart: all have the share of churners.
+            return held_out.select(*own, F.lit(rate or 0.0).alias("probability"))
+        ready = sized_for_training(with_vector(prep.transform(train, own), kept).withColumnRenamed("target", "label"), rows)
+        model = estimator("logistic", rows, seed).fit(ready)
+        ready.unpersist()
+        scored = model.transform(with_vector(prep.transform(held_out, own), kept))
+        return scored.select(*own, vector_to_array("probability")[1].alias("probability"))
+
+    with ThreadPoolExecutor(folds) as pool:
+        scored = reduce(DataFrame.unionByName, pool.map(score, range(folds))).checkpoint()
+    n, churners = scored.agg(F.count("*"), F.sum("target")).first()
+    ranked = number_rows(scored.withColumn("safety", -F.col("probability")), ["safety", "customer_id"], "rank")
+    ranked = ranked.withColumn("decile", (F.floor(10 * (F.col("rank") - 1) / F.lit(max(n, 1))) + 1).cast("int"))
+    lifts = ranked.groupBy("decile").agg((F.avg("target") / F.lit(churners / n if churners else None).cast("double")).alias("lift"))
+    return ranked.join(F.broadcast(lifts), "decile").select("customer_id", "probability", "rank", "decile", "lift")

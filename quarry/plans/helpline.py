@@ -126,3 +126,34 @@ def helpline_gap_interpolation(spark: SparkSession, root: str) -> DataFrame:
         F.floor((F.col("month_index") - 1) / 12).cast("int").alias("year"),
         (((F.col("month_index") - 1) % 12) + 1).cast("int").alias("month"),
         "value", F.col("knots").cast("int").alias("knots"))
+
+
+def helpline_forecast(spark: SparkSession, root: str, excluded_years: list[int] | None = None, horizon: int = 12) -> DataFrame:
+    """Calls that each helpline's trend and season give for the months after its last one.
+
+    Least squares fits one level per calendar month and one slope per helpline to
+    all its months outside ``excluded_years`` (2020 if not given). Taking each
+    calendar month's means away leaves the slope alone, so sums per helpline and
+    calendar month are enough. Helplines that never had a calendar month in two
+    years have no slope and give no rows.
+    """
+    excluded = [2020] if excluded_years is None else excluded_years
+    rows = clean_months(load_table(spark, root, TABLE)).where(~F.col("year").isin(excluded))
+    at = (F.col("year") * 12 + F.col("month_no")).alias("at")
+    # Copies of a month count once, differing ones with their mean.
+    months = (rows.select("helpline_id", "month_no", at, "total_calls").distinct()
+              .groupBy("helpline_id", "month_no", "at").agg(F.avg("total_calls").alias("calls")))
+    seasons = months.groupBy("helpline_id", "month_no").agg(
+        F.avg("at").alias("mean_at"), F.avg("calls").alias("mean_calls"), F.max("at").alias("last"),
+        (F.covar_pop("at", "calls") * F.count("*")).alias("products"), (F.var_pop("at") * F.count("*")).alias("squares"))
+    lines = seasons.groupBy("helpline_id").agg(
+        F.max("last").alias("last"), F.sum("squares").alias("squares"), F.sum("products").alias("products"),
+        F.map_from_entries(F.collect_list(F.struct("month_no", F.struct("mean_at", "mean_calls")))).alias("levels"))
+    ahead = lines.where("squares > 0").select(
+        "helpline_id", "levels", (F.col("products") / F.col("squares")).alias("slope"),
+        F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon)).alias("at"))
+    month = ((F.col("at") - 1) % 12 + 1).cast("int")
+    level = F.try_element_at("levels", month)
+    return ahead.where(level.isNotNull()).select(
+        "helpline_id", F.floor((F.col("at") - 1) / 12).cast("int").alias("year"), month.alias("month"),
+        (level["mean_calls"] + F.col("slope") * (F.col("at") - level["mean_at"])).alias("calls"))
