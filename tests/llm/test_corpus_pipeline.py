@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+import corpus_pipeline
 from corpus_pipeline import drop_near_duplicates, drop_repeated_lines
 
 
@@ -29,3 +32,32 @@ def test_exact_and_near_copies_leave_no_fragments(spark, scratch_dir):
     last = "\n".join(map(" ".join, mixed[1][:-4]))
     n = len(texts)
     assert {r.doc_id: r.text for r in left.collect()} == {**dict(enumerate(texts[:6])), n - 2: texts[-2], n - 1: last}
+
+
+def test_stopped_run_goes_on_from_its_last_finished_stage(spark, scratch_dir, monkeypatch):
+    """Three made-up stages; the second one fails once, after the first has finished."""
+    spark.range(5).write.parquet(f"{scratch_dir}/documents.parquet")
+    calls = []
+
+    def stage(name, fails=0):
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            if calls.count(name) <= fails:
+                raise RuntimeError("stopped")
+            return docs.selectExpr("id + 1 as id")
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second", fails=1), stage("last one")])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, scratch_dir, f"{scratch_dir}/run")
+    for _ in range(2):
+        assert sorted(r.id for r in corpus_pipeline.run(spark, scratch_dir, f"{scratch_dir}/run").collect()) == [3, 4, 5, 6, 7]
+    assert calls == ["first", "second", "second", "last one"]
+
+
+def test_all_stages_on_an_empty_table(spark, scratch_dir, data_dir):
+    benchmark = spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet")
+    schema = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").schema
+    benchmark.write.parquet(f"{scratch_dir}/benchmark.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
