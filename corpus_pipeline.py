@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences, stage by stage.
 
-Each stage reads what its predecessor wrote, so a failed run goes on from the
-last finished stage. Ids name documents: a stage that drops an id drops its rows.
+Each stage reads what its predecessor wrote, so a run that was stopped goes on from
+the last finished stage when it gets the same folder again. Ids name documents: a stage that drops an id drops its rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from quarry.llm.packing import pack_documents
 from quarry.llm.quality import judge_documents
 from quarry.session import state_dir
 from quarry.sources.tables import load_table
+from quarry.streaming.store import read_commits, write_commit
 
 
 def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -77,12 +80,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``, each written to a new folder of the shared state."""
-    folder = state_dir(spark, "corpus-pipeline")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """All stages over ``documents``, each written below ``folder``.
+
+    Stages that an earlier run with the same ``folder`` finished are read, not run
+    again; one that it left half written starts anew beside the old files. By
+    default the folder is a new one of the shared state.
+    """
+    folder = folder or state_dir(spark, "corpus-pipeline")
+    finished = {c["batch"]: c["kind"] for c in read_commits(spark, folder)}
     docs = load_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}-{name.replace(' ', '-')}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        key = f"{number}-{name.replace(' ', '-')}"
+        if key not in finished:
+            finished[key] = uuid.uuid4().hex
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{key}/{finished[key]}")
+            write_commit(spark, folder, key, None, None, kind=finished[key])
+        docs = spark.read.parquet(f"{folder}/{key}/{finished[key]}")
     return docs
