@@ -10,6 +10,8 @@ over the scan's partitions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -27,6 +29,8 @@ SOBEL_X = np.array([[-1, 0, 1], [-2, 0, 2], [-1, 0, 1]], dtype=float)
 CORNER = np.array([[-1, -1, -1], [-1, 8, -1], [-1, -1, -1]], dtype=float)
 CORNER_SHARE = 95
 RADIAL_DEGREE = 3
+# Images whose descriptors are computed at once; several arrays of this many images are held in memory.
+IMAGES_AT_ONCE = 256
 
 BASIC_COLUMNS = ["edge_strength", "m1", "m2", "m3", "m4"]
 HU_COLUMNS = [f"hu{i}" for i in range(1, 8)]
@@ -135,19 +139,25 @@ def descriptors(images: np.ndarray) -> pd.DataFrame:
     return out
 
 
+def in_parts(pixels: pd.Series, describe: Callable[[np.ndarray], pd.DataFrame]) -> pd.DataFrame:
+    """``describe`` applied to a few images at a time, whatever the size of the batch."""
+    parts = [describe(image_stack(pixels.iloc[i:i + IMAGES_AT_ONCE])) for i in range(0, len(pixels), IMAGES_AT_ONCE)]
+    return pd.concat(parts, ignore_index=True) if parts else describe(image_stack(pixels))
+
+
 @pandas_udf(DESCRIPTOR_SCHEMA)
 def _descriptor_udf(pixels: pd.Series) -> pd.DataFrame:
-    return descriptors(image_stack(pixels)) if len(pixels) else pd.DataFrame(columns=DESCRIPTOR_COLUMNS, dtype=float)
+    return in_parts(pixels, descriptors) if len(pixels) else pd.DataFrame(columns=DESCRIPTOR_COLUMNS, dtype=float)
 
 
 @pandas_udf(BASIC_SCHEMA)
 def _basic_udf(pixels: pd.Series) -> pd.DataFrame:
-    return basic_features(image_stack(pixels))
+    return in_parts(pixels, basic_features)
 
 
 @pandas_udf(HU_SCHEMA)
 def _hu_udf(pixels: pd.Series) -> pd.DataFrame:
-    return hu_invariants(image_stack(pixels))
+    return in_parts(pixels, hu_invariants)
 
 
 def basic_feature_struct(pixels: Column | str) -> Column:
