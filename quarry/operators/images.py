@@ -64,9 +64,10 @@ def basic_features(images: np.ndarray) -> pd.DataFrame:
     """Mean Sobel gradient magnitude of the pixels scaled to 0-1, and raw moments mean(p^k), k = 1..4."""
     gx = wrapped_filter(images / WHITE, SOBEL_X)
     gy = wrapped_filter(images / WHITE, SOBEL_X.T)
-    flat = images.reshape(len(images), -1)
+    shape = len(images), images.shape[1] * images.shape[2]
+    flat = images.reshape(shape)
     return pd.DataFrame({
-        "edge_strength": np.sqrt(gx ** 2 + gy ** 2).reshape(len(images), -1).mean(axis=1),
+        "edge_strength": np.sqrt(gx ** 2 + gy ** 2).reshape(shape).mean(axis=1),
         "m1": flat.mean(axis=1), "m2": (flat ** 2).mean(axis=1),
         "m3": (flat ** 3).mean(axis=1), "m4": (flat ** 4).mean(axis=1)})
 
