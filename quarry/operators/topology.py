@@ -55,6 +55,42 @@ def line_persistence_summary(values: Column, max_scale: float = 3.0) -> Column:
 
 # ---------------------------------------------------------------- Rips persistence of small clouds
 
+# Edges whose triangles are looked up at once.
+EDGES_AT_ONCE = 2048
+
+
+def _spanning_forest(n: int, iu: np.ndarray, ju: np.ndarray) -> np.ndarray:
+    """Places of the edges, taken in order, that join two components."""
+    parent = list(range(n))
+
+    def find(a: int) -> int:
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    joins = []
+    for e, (a, b) in enumerate(zip(iu.tolist(), ju.tolist(), strict=True)):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[ra] = rb
+            joins.append(e)
+            if len(joins) == n - 1:
+                break
+    return np.array(joins, dtype=np.int64)
+
+
+def _first_triangles(edge_id: np.ndarray, iu: np.ndarray, ju: np.ndarray) -> np.ndarray:
+    """For each edge the first point that closes a triangle of earlier edges with it, or -1."""
+    out = np.full(len(iu), -1, dtype=np.int64)
+    for start in range(0, len(iu), EDGES_AT_ONCE):
+        part = slice(start, start + EDGES_AT_ONCE)
+        edges = np.arange(len(iu))[part, None]
+        earlier = (edge_id[iu[part]] < edges) & (edge_id[ju[part]] < edges)
+        out[part] = np.where(earlier.any(axis=1), earlier.argmax(axis=1), -1)
+    return out
+
+
 def rips_lifetimes(points: np.ndarray, max_scale: float) -> tuple[np.ndarray, np.ndarray]:
     """Lifetimes of the dimension-0 and dimension-1 Vietoris-Rips pairs of a point cloud.
 
@@ -62,12 +98,11 @@ def rips_lifetimes(points: np.ndarray, max_scale: float) -> tuple[np.ndarray, np
     end there. Zero-length pairs are left out.
 
     Dimension 0 is Kruskal's algorithm over edges sorted by length. For
-    dimension 1 the rows of the boundary matrix are restricted to the edges
-    that close a cycle (those outside the spanning forest): in filtration
-    order each such edge is the youngest edge of its fundamental cycle, so
-    a triangle's column is the set of its non-forest edges, and the
-    standard column reduction over GF(2) (columns as integer bit sets)
-    pairs each cycle with the triangle that fills it.
+    dimension 1 a triangle comes in with its latest edge. An edge that is the
+    latest of some triangle is filled at once by the first such triangle, a pair
+    of length zero. Only the few edges left, which close a cycle but no triangle,
+    need the reduction over GF(2): latest edge first, each edge's set of
+    triangles is reduced by those of the edges that own its first triangle.
     """
     n = len(points)
     if n == 0:
@@ -81,71 +116,40 @@ def rips_lifetimes(points: np.ndarray, max_scale: float) -> tuple[np.ndarray, np
     order = np.lexsort((ju, iu, lengths))
     iu, ju, lengths = iu[order], ju[order], lengths[order]
 
-    parent = list(range(n))
-
-    def find(a: int) -> int:
-        while parent[a] != a:
-            parent[a] = parent[parent[a]]
-            a = parent[a]
-        return a
-
-    deaths0 = []
-    cycle_bit = np.full(len(iu), -1, dtype=np.int64)
-    cycle_births = []
-    for e, (a, b) in enumerate(zip(iu.tolist(), ju.tolist())):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-            deaths0.append(lengths[e])
+    joins = _spanning_forest(n, iu, ju)
+    life0 = np.concatenate([lengths[joins], np.full(n - len(joins), float(max_scale))])
+    # Points that no edge joins are behind all edges.
+    edge_id = np.full((n, n), len(iu), dtype=np.int64)
+    edge_id[iu, ju] = edge_id[ju, iu] = np.arange(len(iu))
+    first = _first_triangles(edge_id, iu, ju)
+    open_cycles = first < 0
+    open_cycles[joins] = False
+
+    def triangles(e: int) -> set[int]:
+        """Triangles of an edge, each as its latest edge times ``n`` plus the point opposite."""
+        a, b = iu[e], ju[e]
+        to_a, to_b = edge_id[a], edge_id[b]
+        c = np.flatnonzero((to_a < len(iu)) & (to_b < len(iu)))
+        to_a, to_b = to_a[c], to_b[c]
+        opposite = np.where(np.maximum(to_a, to_b) < e, c, np.where(to_a > to_b, b, a))
+        return set((np.maximum(np.maximum(to_a, to_b), e) * n + opposite).tolist())
+
+    life1, owned = [], {}
+    for e in np.flatnonzero(open_cycles)[::-1].tolist():
+        column = triangles(e)
+        while column:
+            earliest = min(column)
+            latest_edge, opposite = divmod(earliest, n)
+            if first[latest_edge] == opposite:
+                column ^= triangles(latest_edge)
+            elif earliest in owned:
+                column ^= owned[earliest]
+            else:
+                owned[earliest] = column
+                life1.append(lengths[latest_edge] - lengths[e])
+                break
         else:
-            cycle_bit[e] = len(cycle_births)
-            cycle_births.append(lengths[e])
-    alive = n - len(deaths0)
-    life0 = np.concatenate([np.asarray(deaths0, dtype=float), np.full(alive, float(max_scale))])
-
-    if not cycle_births:
-        return life0[life0 > 0], np.zeros(0)
-    edge_id = np.full((n, n), -1, dtype=np.int64)
-    edge_id[iu, ju] = np.arange(len(iu))
-    edge_id[ju, iu] = np.arange(len(iu))
-    adjacent = edge_id >= 0
-    tris = []
-    for a in range(n):
-        later = np.nonzero(adjacent[a, a + 1:])[0] + a + 1
-        for b in later:
-            common = later[later > b]
-            common = common[adjacent[b, common]]
-            for c in common:
-                tris.append((a, b, c))
-    births = np.asarray(cycle_births, dtype=float)
-    pairs = []
-    if tris:
-        t = np.asarray(tris)
-        e1, e2, e3 = edge_id[t[:, 0], t[:, 1]], edge_id[t[:, 0], t[:, 2]], edge_id[t[:, 1], t[:, 2]]
-        value = np.maximum(np.maximum(lengths[e1], lengths[e2]), lengths[e3])
-        bits = np.stack([cycle_bit[e1], cycle_bit[e2], cycle_bit[e3]], axis=1)
-        live = (bits >= 0).any(axis=1)
-        value, bits = value[live], bits[live]
-        by_value = np.argsort(value, kind="stable")
-        pivots: dict[int, int] = {}
-        for idx in by_value.tolist():
-            column = 0
-            for bit in bits[idx].tolist():
-                if bit >= 0:
-                    column ^= 1 << bit
-            while column:
-                low = column.bit_length() - 1
-                other = pivots.get(low)
-                if other is None:
-                    pivots[low] = column
-                    pairs.append((births[low], value[idx]))
-                    break
-                column ^= other
-        killed = np.zeros(len(births), dtype=bool)
-        killed[list(pivots)] = True
-    else:
-        killed = np.zeros(len(births), dtype=bool)
-    life1 = [d - b for b, d in pairs] + list(max_scale - births[~killed])
+            life1.append(max_scale - lengths[e])
     life1 = np.asarray(life1, dtype=float)
     return life0[life0 > 0], life1[life1 > 1e-12]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +99,16 @@ def test_rips_ring_loop_lives_to_the_scale_limit():
     assert life1.tolist() == pytest.approx([5.0 - side])
 
 
+def test_rips_fills_a_whole_image_quickly():
+    from quarry.operators.topology import image_cloud, rips_lifetimes
+    start = time.process_time()
+    life0, life1 = rips_lifetimes(image_cloud([1] * 784), 5.0)
+    assert time.process_time() - start < 3
+    assert sorted(life0.tolist()) == [1.0] * 783 + [5.0]
+    # One loop in each square of four neighbouring pixels.
+    assert life1.tolist() == pytest.approx([np.sqrt(2) - 1] * 27 * 27)
+
+
 def test_rips_far_apart_points_stay_separate():
     from quarry.operators.topology import rips_lifetimes
     life0, life1 = rips_lifetimes(np.array([[0.0, 0.0], [10.0, 0.0]]), 5.0)
