@@ -104,7 +104,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, ke
              pa.array(length, pa.int64()), pa.array(crc, pa.int64()), pa.array(ids, pa.binary())],
             ["id", "piece", "start", "length", "ids_crc32", "ids"])
     # Spark keeps the worker process for later tasks, which need its memory.
-    encoder.clear()
+    encoder.known.clear()
 
 
 def _placed(batches: Iterator[pa.RecordBatch], plan: np.ndarray) -> Iterator[pa.RecordBatch]:

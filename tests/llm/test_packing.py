@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm.packing import pack_documents, packing_plan
 from quarry.llm.token_shards import training_slots, write_token_shards
+from quarry.llm.tokens import WordEncoder, tokenizer_json
 
 TEXTS = ["", None, "Two words.", "Two words.", "It's 3.5, a..b ,x. É. İstanbul, Σας. ΟΔΟΣ a\x1cb", "long text, " * 900, "é" * 3000]
 
@@ -36,6 +37,17 @@ def test_every_piece_has_its_ids_and_its_place(spark):
         assert [o for o, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))] and sum(n for _, n in own) <= 128
 
 
+def test_a_word_is_encoded_once_however_it_is_written():
+    texts = ["Word word&&& WORD.\nword", "word!?", "It's _word_ a.b, <|endoftext|> \"Word\". e\u0301. 3.5% x_! ..."]
+    encoder = WordEncoder(tokenizer_json(), "<u4")
+    found = encoder.encode(texts[:2])
+    assert set(encoder.known) - {""} == {"word", "&&&", ".", "!?"}
+    model = Tokenizer.from_str(tokenizer_json())
+    model.encode_special_tokens = True
+    for text, ids in zip(texts, found + encoder.encode(texts[2:]), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == model.encode(text, add_special_tokens=False).ids
+
+
 def best_fit_sequences(counts, capacity):
     """Sequences that best fit needs when it places one item at a time, longest first."""
     gaps = []
