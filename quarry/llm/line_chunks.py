@@ -1,18 +1,26 @@
 """Repeated passages of lines, removed from all but their first document.
 
-A passage is a run of lines that is long enough to count. The shortest passages
-from every line on and up to every line are compared by the hashes of their
-lines. They cover the longer ones, so a repeated passage goes as a whole,
-whatever stands around it. All of it is Spark SQL.
+A rolling hash over neighbouring lines chooses where a text is cut into chunks,
+so a passage is cut alike wherever it stands and inserted lines shift no later
+cut. Chunks that occur again, byte for byte, go first. A repeated passage can
+begin or end inside a chunk, though. So the shortest passages that no such chunk
+holds are compared by the hashes of their lines. They cover the longer ones, so
+a repeated passage goes as a whole, whatever stands around it. All of it is
+Spark SQL.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import load_table
 
+# On average a chunk ends at every eighth line with text.
+LINES_PER_CHUNK = 8
 # Lines with text are a passage if they are so many, or have so many characters together.
 PASSAGE_LINES = 3
 PASSAGE_CHARS = 250
@@ -39,33 +47,80 @@ def _maybe_repeated(passages: DataFrame) -> DataFrame:
             .where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("part", "bits"))
 
 
-def _shortest_passages(docs: DataFrame) -> DataFrame:
-    """(id, digest, hash, hash2, start, end) of the shortest passages from and up to each line of ``lines``.
+def _size(line: Column) -> Column:
+    return F.greatest(line["chars"], WORD_CHARS * line["words"])
+
 
-    Lines without text are not compared. They go with the line before them, at
-    the top of a text with the first one.
+def _cut(docs: DataFrame, held: Callable[[Column, Column], list[Column]]) -> DataFrame:
+    """(id, digest, n_lines, start, end, ...) of the chunks of ``lines``.
+
+    ``held`` makes the other columns from the places in ``filled``, the lines with
+    text, of a chunk's first line and of the first one behind it. Lines without
+    text are not compared. They go with the line before them, at the top of a text
+    with the first one.
     """
     numbered = F.transform("lines", lambda line, i: F.struct(
         i.alias("at"), F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("hash2"), F.length(line).alias("chars"),
         F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")).alias("words")))
-    filled = docs.select("id", "digest", F.size("lines").alias("n_lines"), F.filter(numbered, lambda x: x["words"] > 0).alias("filled"))
+    filled = docs.select("id", "digest", "lines", F.size("lines").alias("n_lines"), F.filter(numbered, lambda x: x["words"] > 0).alias("filled"))
+
+    def ends(i: Column) -> Column:
+        rolled = F.xxhash64(F.get("filled", i - 1)["hash"], F.get("filled", i)["hash"])
+        return (i == F.size("filled")) | (F.pmod(rolled, F.lit(LINES_PER_CHUNK)) == 0)
+
+    def chunk(end: Column, i: Column) -> Column:
+        first = F.coalesce(F.get("ends", i - 1), F.lit(0))
+        return F.struct(F.when(first == 0, 0).otherwise(F.get("filled", first)["at"]).alias("start"),
+                        (F.coalesce(F.get("filled", end)["at"], F.col("n_lines")) - 1).alias("end"), *held(first, end))
+
+    return (filled.withColumn("ends", F.when(F.size("filled") > 0, F.filter(F.sequence(F.lit(1), F.size("filled")), ends)))
+            .select("id", "digest", "n_lines", F.explode(F.transform("ends", chunk)).alias("chunk")).select("id", "digest", "n_lines", "chunk.*"))
+
+
+def long_chunks(docs: DataFrame) -> DataFrame:
+    """(id, digest, start, end, text, hash) of the chunks of ``lines`` that are long enough for a passage."""
+    def held(first: Column, end: Column) -> list[Column]:
+        own = F.slice("filled", first + 1, end - first)
+        long = (end - first >= PASSAGE_LINES) | (F.aggregate(own, F.lit(0), lambda size, x: size + _size(x)) >= PASSAGE_CHARS)
+        return [F.when(long, F.array_join(F.transform(own, lambda x: F.get("lines", x["at"])), "\n")).alias("text")]
+
+    return _cut(docs, held).where("text is not null").select("id", "digest", "start", "end", "text", F.xxhash64("text").alias("hash"))
+
+
+def _shortest_passages(docs: DataFrame) -> DataFrame:
+    """(id, digest, hash, hash2, start, end, chunk) of the shortest passages from and up to each line of ``lines``.
+
+    ``chunk`` is the start of the chunk that holds the whole passage, if one does.
+    """
+    def held(first: Column, end: Column) -> list[Column]:
+        # A passage can reach over the next lines, and ends before the one behind them.
+        return [(end - first).alias("own"), F.slice("filled", first + 1, end - first + PASSAGE_LINES).alias("held")]
 
     def counts(k: Column, n: int) -> Column:
         if n == PASSAGE_LINES:
             return F.lit(True)
-        lines = [F.get("filled", k + i) for i in range(n)]
-        return sum((F.greatest(x["chars"], WORD_CHARS * x["words"]) for x in lines), F.lit(0)) >= PASSAGE_CHARS
+        return sum((_size(F.get("held", k + i)) for i in range(n)), F.lit(0)) >= PASSAGE_CHARS
 
     def passage(k: Column, n: int) -> Column:
-        lines = [F.get("filled", k + i) for i in range(n)]
+        lines = [F.get("held", k + i) for i in range(n)]
         shorter = counts(k, n - 1) & counts(k + 1, n - 1) if n > 1 else F.lit(False)
-        return F.when((k + n <= F.size("filled")) & counts(k, n) & ~shorter, F.struct(
+        return F.when((k + n <= F.size("held")) & counts(k, n) & ~shorter, F.struct(
             F.xxhash64(*[x["hash"] for x in lines]).alias("hash"), F.xxhash64(*[x["hash2"] for x in lines]).alias("hash2"),
-            F.when(k == 0, 0).otherwise(lines[0]["at"]).alias("start"),
-            (F.coalesce(F.get("filled", k + n)["at"], F.col("n_lines")) - 1).alias("end")))
+            F.when(k == 0, F.col("start")).otherwise(lines[0]["at"]).alias("start"),
+            (F.coalesce(F.get("held", k + n)["at"], F.col("n_lines")) - 1).alias("end"),
+            F.when(k + n <= F.col("own"), F.col("start")).alias("chunk")))
 
-    found = F.flatten(F.transform("filled", lambda _, k: F.array_compact(F.array(*[passage(k, n + 1) for n in range(PASSAGE_LINES)]))))
-    return filled.select("id", "digest", F.explode(found).alias("passage")).select("id", "digest", "passage.*")
+    found = F.flatten(F.transform(F.sequence(F.lit(0), F.col("own") - 1),
+                                  lambda k: F.array_compact(F.array(*[passage(k, n + 1) for n in range(PASSAGE_LINES)]))))
+    return _cut(docs, held).select("id", "digest", F.explode(found).alias("passage")).select("id", "digest", "passage.*")
+
+
+def _later_copies(passages: DataFrame, same: list[str]) -> DataFrame:
+    """(id, digest, start, end) of the passages that equal an earlier one in the columns ``same``."""
+    place = F.struct("id", "digest", "start")
+    repeated = (passages.groupBy(*same).agg(F.count("*").alias("times"), F.min(place).alias("first"))
+                .where("times > 1").select(*same, "first"))
+    return passages.join(repeated, same).where(~place.eqNullSafe(F.col("first"))).select("id", "digest", "start", "end")
 
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -76,13 +131,16 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     smaller id or earlier in the same one. Rows equal in id and text are one
     document and come out alike. Null ids come first; a null text stays null.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("digest"))
     lines = F.split(F.col(f"row.{text_col}"), "\n").alias("lines")
-    passages = _maybe_repeated(_shortest_passages(keyed.select("id", "digest", lines)))
-    place = F.struct("id", "digest", "start")
-    repeated = (passages.groupBy("hash", "hash2").agg(F.count("*").alias("times"), F.min(place).alias("first"))
-                .where("times > 1").select("hash", "hash2", "first"))
-    extra = (passages.join(repeated, ["hash", "hash2"]).where(~place.eqNullSafe(F.col("first")))
+    texts = keyed.select("id", "digest", lines)
+    chunks = _later_copies(_maybe_repeated(long_chunks(texts)).checkpoint(), ["text"]).checkpoint()
+    # What a removed chunk holds stands in the earlier copy too, so its passages need no comparison.
+    passages = _maybe_repeated(_shortest_passages(texts)).alias("p").join(
+        chunks.alias("c"), F.col("p.id").eqNullSafe(F.col("c.id")) & (F.col("p.digest") == F.col("c.digest"))
+        & (F.col("p.chunk") == F.col("c.start")), "left_anti").checkpoint()
+    extra = (chunks.unionByName(_later_copies(passages, ["hash", "hash2"]))
              .groupBy("id", "digest").agg(F.collect_set(F.struct("start", "end")).alias("removed")))
     joined = (keyed.alias("k").join(extra.alias("e"), F.col("k.id").eqNullSafe(F.col("e.id"))
                                     & (F.col("k.digest") == F.col("e.digest")), "left").select("row", lines, "removed"))

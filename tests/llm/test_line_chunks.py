@@ -2,7 +2,9 @@
 
 import random
 
-from quarry.llm.line_chunks import remove_repeated_chunks
+from pyspark.sql import functions as F
+
+from quarry.llm.line_chunks import long_chunks, remove_repeated_chunks
 
 SCHEMA = "doc_id long, text string, start int, lines string"
 
@@ -53,6 +55,15 @@ def test_copies_of_several_lines_leave_nothing(spark):
     assert found[1, text][0] == text and found[2, text][0] == found[3, f"{text}{text}"][0] == ""
 
 
+def test_inserted_lines_shift_no_later_cut(spark):
+    """Made-up lines; the second text has other lines on top and one more in the middle."""
+    lines = [f"line {i} {i * i}" for i in range(200)]
+    texts = [(1, 1, lines), (2, 2, ["other", "", "lines", *lines[:100], "inserted", *lines[100:]])]
+    chunks = long_chunks(spark.createDataFrame(texts, "id long, digest long, lines array<string>"))
+    own = {r.id: set(r.texts) for r in chunks.groupBy("id").agg(F.collect_list("text").alias("texts")).collect()}
+    assert len(own[1]) > 10 and len(own[1] - own[2]) <= 2 and len(own[2] - own[1]) <= 3
+
+
 def test_long_lines_and_copies(spark):
     long = "word " * 80
     found = cleaned(spark, [(1, f"first\n{long}\nlast"), (2, f"other\n{long}"), (3, f"{long}\n{long}"), (4, "same\nshort"),
