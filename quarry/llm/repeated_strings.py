@@ -108,8 +108,21 @@ def repeated_windows(texts: pa.Array, anchor: np.ndarray, windows: np.ndarray, l
     return found
 
 
+def packed_shapes(windows: np.ndarray, anchor: np.ndarray, copy: np.ndarray) -> np.ndarray:
+    """Three small columns of the segments as one, which takes less room in a shuffle."""
+    return windows.astype(np.int64) << 32 | anchor.astype(np.int64) << 1 | copy
+
+
+def unpacked_shapes(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``batch`` with windows, anchor and copy in place of ``shape``."""
+    shape = batch.column("shape").to_numpy()
+    columns = {n: batch.column(n) for n in batch.schema.names if n != "shape"}
+    return pa.RecordBatch.from_pydict(columns | {"windows": pa.array(shape >> 32, pa.int32()),
+                                                 "anchor": pa.array(shape >> 1 & 0x7FFFFFFF, pa.int32()), "copy": pa.array(shape & 1 == 1)})
+
+
 def _segment_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """All segments; ``copy`` marks those that stand earlier in the same batch.
+    """All segments; their ``shape`` marks as copies those that stand earlier in the same batch.
 
     Such copies need no search. They get keys of their own, so a segment that
     very many documents share does not meet itself in one task.
@@ -136,8 +149,8 @@ def _segment_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         row = pa.array(row)
         yield pa.RecordBatch.from_arrays(
             [batch.column("id").take(row), batch.column("doc").take(row), pa.array(start, pa.int32()),
-             pa.array(windows, pa.int32()), pa.array(anchor, pa.int32()), pa.array(key), pa.array(content), pa.array(copy)],
-            ["id", "doc", "start", "windows", "anchor", "key", "content", "copy"])
+             pa.array(packed_shapes(windows, anchor, copy)), pa.array(key), pa.array(content)],
+            ["id", "doc", "start", "shape", "key", "content"])
 
 
 def _shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +162,7 @@ def _shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         return pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(np.full(batch.num_rows, copy))],
                                           [*names, "copy"])
 
-    for batch in batches:
+    for batch in map(unpacked_shapes, batches):
         yield rows(batch.filter(batch.column("copy")), True)
         batch = batch.filter(pc.invert(batch.column("copy")))
         if not batch.num_rows:
@@ -268,7 +281,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     place = f"id {id_type}, doc long, start int"
-    shared = (texts.mapInArrow(lambda b: _segment_rows(b, length), f"{place}, windows int, anchor int, key long, content long, copy boolean")
+    shared = (texts.mapInArrow(lambda b: _segment_rows(b, length), f"{place}, shape long, key long, content long")
               .repartition("key").sortWithinPartitions("key", "content", "id", "doc", "start")
               .mapInArrow(_shared_segments, f"{place}, windows int, anchor int, key long, copy boolean").checkpoint())
 

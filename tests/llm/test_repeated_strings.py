@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quarry.llm.repeated_strings import remove_repeated_strings
+from quarry.llm.repeated_strings import packed_shapes, remove_repeated_strings, unpacked_shapes
 
 
 def expected(rows, length):
@@ -69,3 +70,9 @@ def test_null_ids_come_first(spark):
 
 def test_empty_table(spark):
     assert removed(spark, []) == {}
+
+
+def test_shapes_survive_packing():
+    windows, anchor, copy = np.array([1, 69, 2**31 - 1]), np.array([0, 68, 2**31 - 1]), np.array([True, False, True])
+    batch = pa.RecordBatch.from_pydict({"start": pa.array([5, 6, 7]), "shape": pa.array(packed_shapes(windows, anchor, copy))})
+    assert unpacked_shapes(batch).to_pydict() == {"start": [5, 6, 7], "windows": windows.tolist(), "anchor": anchor.tolist(), "copy": copy.tolist()}
