@@ -12,6 +12,7 @@ Spark SQL.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,14 @@ def _maybe_repeated(passages: DataFrame) -> DataFrame:
             .where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("part", "bits"))
 
 
+def _word_count(line: Column) -> Column:
+    """Number of words in a line. Where single spaces part them, counting the spaces is much faster than matching the words."""
+    edges = F.startswith(line, F.lit(" ")) | F.endswith(line, F.lit(" ")) | (F.length(line) == 0)
+    other = [F.contains(line, F.lit(gap)) for gap in ("  ", "\t", "\n", "\v", "\f", "\r")]
+    return (F.when(reduce(Column.__or__, other, edges), F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")))
+            .otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1))
+
+
 def _size(line: Column) -> Column:
     return F.greatest(line["chars"], WORD_CHARS * line["words"])
 
@@ -61,7 +70,7 @@ def _cut(docs: DataFrame, held: Callable[[Column, Column], list[Column]]) -> Dat
     """
     numbered = F.transform("lines", lambda line, i: F.struct(
         i.alias("at"), F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("hash2"), F.length(line).alias("chars"),
-        F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")).alias("words")))
+        _word_count(line).alias("words")))
     filled = docs.select("id", "digest", "lines", F.size("lines").alias("n_lines"), F.filter(numbered, lambda x: x["words"] > 0).alias("filled"))
 
     def ends(i: Column) -> Column:
@@ -137,9 +146,9 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = keyed.select("id", "digest", lines)
     chunks = _later_copies(_maybe_repeated(long_chunks(texts)).checkpoint(), ["text"]).checkpoint()
     # What a removed chunk holds stands in the earlier copy too, so its passages need no comparison.
-    passages = _maybe_repeated(_shortest_passages(texts)).alias("p").join(
+    passages = _maybe_repeated(_shortest_passages(texts)).checkpoint().alias("p").join(
         chunks.alias("c"), F.col("p.id").eqNullSafe(F.col("c.id")) & (F.col("p.digest") == F.col("c.digest"))
-        & (F.col("p.chunk") == F.col("c.start")), "left_anti").checkpoint()
+        & (F.col("p.chunk") == F.col("c.start")), "left_anti")
     extra = (chunks.unionByName(_later_copies(passages, ["hash", "hash2"]))
              .groupBy("id", "digest").agg(F.collect_set(F.struct("start", "end")).alias("removed")))
     joined = (keyed.alias("k").join(extra.alias("e"), F.col("k.id").eqNullSafe(F.col("e.id"))

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from quarry.llm.line_chunks import long_chunks, remove_repeated_chunks
+from quarry.llm.line_chunks import _word_count, long_chunks, remove_repeated_chunks
 
 SCHEMA = "doc_id long, text string, start int, lines string"
 
@@ -64,6 +64,12 @@ def test_inserted_lines_shift_no_later_cut(spark):
     assert len(own[1]) > 10 and len(own[1] - own[2]) <= 2 and len(own[2] - own[1]) <= 3
 
 
+def test_words_are_counted_whatever_parts_them(spark):
+    lines = ["", " ", "one", "one two", " one", "one ", "one  two", "one\ttwo three", "a\rb", "a\vb\fc", "é\u00a0è ü"]
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select("line", _word_count(F.col("line")).alias("n"))
+    assert [r.n for r in found.collect()] == [0, 0, 1, 2, 1, 1, 2, 3, 2, 3, 2]
+
+
 def test_long_lines_and_copies(spark):
     long = "word " * 80
     found = cleaned(spark, [(1, f"first\n{long}\nlast"), (2, f"other\n{long}"), (3, f"{long}\n{long}"), (4, "same\nshort"),
